@@ -51,8 +51,12 @@ def bucket_index(hour: Column | str) -> Column:
 
 
 def bucket_label(hour: Column | str) -> Column:
-    labels = F.array(*[F.lit(b) for b in BUCKETS])
-    return F.element_at(labels, bucket_index(hour) + 1)
+    """Bucket of a local hour; null for a null hour."""
+    h = _as_col(hour)
+    out = F.when(h.isNull(), F.lit(None).cast("string"))
+    for i, b in enumerate(BUCKETS):
+        out = out.when(h < 6 * (i + 1), F.lit(b))
+    return out
 
 
 def with_time_of_day(df, timestamp_col: str = "timestamp_ms", offset_col: str = "utc_offset"):

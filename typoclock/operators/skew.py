@@ -7,9 +7,9 @@ big side), and their rows are spread over several salt values: the big side
 gets a deterministic salt from a row hash, the small side is repeated once per
 salt value for those keys only.
 
-Size bounds: a key is heavy only if it holds at least ``hot_share`` of all rows
-(and at least ``min_hot_rows``), so at most ``1 / hot_share`` keys are heavy and
-the broadcast table of heavy keys is bounded by that, whatever the data size.
+Size bounds: a key is heavy only if it holds at least ``min_hot_rows`` rows, so
+at most ``total_rows / min_hot_rows`` keys are heavy; the broadcast table of
+heavy keys stays a few megabytes even at 10**11 rows.
 The salt is a hash of row content, so a recomputed task after an executor loss
 assigns the same salts.
 """
@@ -30,21 +30,20 @@ def heavy_keys(
     keys: Sequence[str],
     count_col: str,
     *,
-    hot_share: float = 1e-3,
     min_hot_rows: int = 1_000_000,
     rows_per_split: int = 250_000,
     max_splits: int = 4096,
 ) -> DataFrame:
-    """Keys holding at least ``hot_share`` of all rows, with how many splits each gets.
+    """Keys with at least ``min_hot_rows`` rows, with how many splits each gets.
 
-    ``counts`` has one row per key and the key's row count in ``count_col``.
-    The total is a scalar subquery, so nothing is collected to the driver.
+    ``counts`` has one row per key and the key's row count in ``count_col``
+    (an aggregate the caller already has). At most ``total_rows / min_hot_rows``
+    keys qualify, so the result is small enough to broadcast at any data size:
+    a 10**11-row input yields at most 10**5 heavy keys of a few bytes each.
     """
-    total = counts.select(F.sum(count_col)).scalar()
-    threshold = F.greatest(F.lit(min_hot_rows).cast("double"), total * F.lit(hot_share))
     n_splits = F.least(F.ceil(F.col(count_col) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
     return (
-        counts.where(F.col(count_col) >= threshold)
+        counts.where(F.col(count_col) >= F.lit(min_hot_rows))
         .select(*keys, n_splits.alias(SPLITS))
         .where(F.col(SPLITS) > 1)
     )

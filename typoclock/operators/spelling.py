@@ -92,12 +92,19 @@ def dictionary_audit(entries: DataFrame, mode: str = "span") -> DataFrame:
     return c.select("lang", "line_no", "entry", "word", status.alias("status"))
 
 
-def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` when its row count is at most ``max_rows``.
+def fits_broadcast(df: DataFrame, max_rows: int = DICTIONARY_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (one count; for word lists)."""
+    return df.count() <= max_rows
 
-    Runs one count; meant for fixed-size inputs such as word lists.
+
+def broadcast_checked(df: DataFrame, max_rows: int = DICTIONARY_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
+    """Broadcast hint for ``df`` when it is known small (``small``) or counts at most ``max_rows``.
+
+    Without the hint the planner picks a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if small is None:
+        small = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 # ---------------------------------------------------------------- tokens
@@ -147,9 +154,13 @@ def fuzzy_candidates(
     max_length_diff: int = MAX_LENGTH_DIFF,
     max_edit_dist: int = MAX_EDIT_DIST,
     partitions: int | None = None,
-    broadcast_rows: int = DICTIONARY_BROADCAST_ROWS,
+    broadcast_dictionary: bool | None = None,
 ) -> DataFrame:
-    """``(lang, token, word, edit_distance)`` for every blocked pair within the limit."""
+    """``(lang, token, word, edit_distance)`` for every blocked pair within the limit.
+
+    ``broadcast_dictionary``: True/False when the caller knows the dictionary's
+    size class, None to count it here.
+    """
     toks = (
         vocab.select("lang", "token")
         .repartition(_partitions(vocab, partitions), "lang", "token")
@@ -167,7 +178,7 @@ def fuzzy_candidates(
     words = dictionary.select(
         "lang", "word", first_char("word").alias("_first"), F.length("word").alias("_len")
     )
-    words = broadcast_checked(words, broadcast_rows)
+    words = broadcast_checked(words, small=broadcast_dictionary)
     dist = F.levenshtein("token", "word", max_edit_dist)
     return (
         toks.join(words, ["lang", "_first", "_len"])
@@ -202,11 +213,13 @@ def nearest_spellings(
     max_length_diff: int = MAX_LENGTH_DIFF,
     max_edit_dist: int = MAX_EDIT_DIST,
     partitions: int | None = None,
-    broadcast_rows: int = DICTIONARY_BROADCAST_ROWS,
+    broadcast_dictionary: bool | None = None,
 ) -> DataFrame:
     """Nearest dictionary spelling of each vocabulary token (tokens without one drop)."""
+    if broadcast_dictionary is None:
+        broadcast_dictionary = fits_broadcast(dictionary)
     exact_words = dictionary.select("lang", F.col("word").alias("token"), F.lit(True).alias("_exact"))
-    exact_words = broadcast_checked(exact_words, broadcast_rows)
+    exact_words = broadcast_checked(exact_words, small=broadcast_dictionary)
     marked = vocab.select("lang", "token").join(exact_words, ["lang", "token"], "left")
     exact = marked.where(F.col("_exact")).select(
         F.col("token").alias("tweet_word"),
@@ -222,7 +235,7 @@ def nearest_spellings(
             max_length_diff=max_length_diff,
             max_edit_dist=max_edit_dist,
             partitions=partitions,
-            broadcast_rows=broadcast_rows,
+            broadcast_dictionary=broadcast_dictionary,
         )
     )
     return exact.unionByName(fuzzy)

@@ -57,12 +57,22 @@ class Study:
         params: StudyParams | None = None,
         dictionary: DataFrame | None = None,
         cohort: DataFrame | None = None,
+        checkpoint: bool = True,
     ):
         self.records = records
         self.word_entries = word_entries
         self.params = params or StudyParams()
         self._dictionary = dictionary
         self._cohort = cohort
+        self._checkpoint = checkpoint
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialise a table that several later steps read (reliable checkpoint).
+
+        The checkpoint goes to the session's shared ``spark.checkpoint.dir``; it
+        keeps plans short and means a lost executor recomputes only from here.
+        """
+        return df.checkpoint(eager=True) if self._checkpoint else df
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, params: StudyParams | None = None, **kw) -> Study:
@@ -99,7 +109,7 @@ class Study:
 
     @cached_property
     def cohort_clean(self) -> DataFrame:
-        return spelling.with_clean_text(self.cohort, self.params.mode)
+        return self._cut(spelling.with_clean_text(self.cohort, self.params.mode))
 
     # -- spelling -------------------------------------------------------------
 
@@ -107,7 +117,7 @@ class Study:
     def dictionary(self) -> DataFrame:
         if self._dictionary is not None:
             return self._dictionary
-        return spelling.prepare_dictionary(self.word_entries, self.params.mode)
+        return self._cut(spelling.prepare_dictionary(self.word_entries, self.params.mode))
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -115,7 +125,17 @@ class Study:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return spelling.vocabulary(self.tokens, self.params.min_word_len)
+        return self._cut(spelling.vocabulary(self.tokens, self.params.min_word_len))
+
+    @cached_property
+    def dictionary_is_small(self) -> bool:
+        """Broadcast decision for the dictionary, from a cheap count of its source rows.
+
+        Cleaning and de-duplication only shrink the raw entries, so the raw
+        count (answered from Parquet metadata) bounds the dictionary.
+        """
+        source = self.word_entries if self.word_entries is not None else self.dictionary
+        return spelling.fits_broadcast(source, self.params.dictionary_broadcast_rows)
 
     def _match_kw(self) -> dict:
         p = self.params
@@ -123,7 +143,7 @@ class Study:
             max_length_diff=p.max_length_diff,
             max_edit_dist=p.max_edit_dist,
             partitions=p.match_partitions,
-            broadcast_rows=p.dictionary_broadcast_rows,
+            broadcast_dictionary=self.dictionary_is_small,
         )
 
     @cached_property
@@ -132,7 +152,7 @@ class Study:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        return spelling.nearest_spellings(self.vocabulary, self.dictionary, **self._match_kw())
+        return self._cut(spelling.nearest_spellings(self.vocabulary, self.dictionary, **self._match_kw()))
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -146,7 +166,7 @@ class Study:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return spelling.attach_scores(self.cohort_clean, spelling.post_counts(self.verdicts))
+        return self._cut(spelling.attach_scores(self.cohort_clean, spelling.post_counts(self.verdicts)))
 
     @cached_property
     def daily_spellings(self) -> DataFrame:

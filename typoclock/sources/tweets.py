@@ -52,16 +52,14 @@ POST_COLUMNS = (
 FLAT_COLUMNS = POST_COLUMNS + ("source_day", "archive_file")
 
 # Leading 'YYYY-MM/DD/' of an archive path.
-_ARCHIVE_DAY = r"^([0-9]{4})-([0-9]{2})/([0-9]{2})/"
+_ARCHIVE_DAY = r"^[0-9]{4}-[0-9]{2}/[0-9]{2}/"
 
 
 def archive_day(path: Column | str) -> Column:
     """The archive day ``YYYY-MM-DD`` of an archive path, as DATE (null if absent)."""
     c = F.col(path) if isinstance(path, str) else path
-    y = F.regexp_extract(c, _ARCHIVE_DAY, 1)
-    m = F.regexp_extract(c, _ARCHIVE_DAY, 2)
-    d = F.regexp_extract(c, _ARCHIVE_DAY, 3)
-    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
+    ymd = F.concat(F.substring(c, 1, 7), F.lit("-"), F.substring(c, 9, 2))
+    return F.when(c.rlike(_ARCHIVE_DAY), F.try_to_date(ymd, "yyyy-MM-dd"))
 
 
 def _as_date(day) -> dt.date:
