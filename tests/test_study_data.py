@@ -32,7 +32,7 @@ def _reference_study(tweets, entries):
     cohort = [p for p in posts if len(active[(p[0], p[2])]) >= 2]
     toks = defaultdict(set)
     for p in cohort:
-        for t in p[5].split():
+        for t in (p[5] or "").split():
             if len(t) >= 4:
                 toks[p[3]].add(t)
     near = brute.nearest(toks, words)
@@ -40,7 +40,7 @@ def _reference_study(tweets, entries):
     for day, pid, _u, lang, _b, text in cohort:
         if pid is None:
             continue
-        for t in text.split():
+        for t in (text or "").split():
             v = near.get((lang, t))
             if v is not None:
                 counts[(day, pid)][0] += 1
