@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typoclock.operators import buckets, cohort, signed_rank, spelling
+from typoclock.sources.storage import new_run_dir
 from typoclock.sources.tweets import flatten_days, read_tweets
 
 
@@ -65,14 +66,22 @@ class Study:
         self._dictionary = dictionary
         self._cohort = cohort
         self._checkpoint = checkpoint
+        self._run_dir: str | None = None
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Materialise a table that several later steps read (reliable checkpoint).
+    def _cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise a table that several later steps read, as Parquet in the shared folder.
 
-        The checkpoint goes to the session's shared ``spark.checkpoint.dir``; it
-        keeps plans short and means a lost executor recomputes only from here.
+        The table goes under the session's ``spark.checkpoint.dir``: it keeps
+        plans short, gives the planner real sizes for join choices, and a lost
+        executor recomputes only from here.
         """
-        return df.checkpoint(eager=True) if self._checkpoint else df
+        if not self._checkpoint:
+            return df
+        if self._run_dir is None:
+            self._run_dir = new_run_dir(self.spark, "study")
+        path = f"{self._run_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, params: StudyParams | None = None, **kw) -> Study:
@@ -109,7 +118,7 @@ class Study:
 
     @cached_property
     def cohort_clean(self) -> DataFrame:
-        return self._cut(spelling.with_clean_text(self.cohort, self.params.mode))
+        return self._cut(spelling.with_clean_text(self.cohort, self.params.mode), "cohort")
 
     # -- spelling -------------------------------------------------------------
 
@@ -117,7 +126,7 @@ class Study:
     def dictionary(self) -> DataFrame:
         if self._dictionary is not None:
             return self._dictionary
-        return self._cut(spelling.prepare_dictionary(self.word_entries, self.params.mode))
+        return self._cut(spelling.prepare_dictionary(self.word_entries, self.params.mode), "dictionary")
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -125,7 +134,7 @@ class Study:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return self._cut(spelling.vocabulary(self.tokens, self.params.min_word_len))
+        return self._cut(spelling.vocabulary(self.tokens, self.params.min_word_len), "vocabulary")
 
     @cached_property
     def dictionary_is_small(self) -> bool:
@@ -152,7 +161,7 @@ class Study:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        return self._cut(spelling.nearest_spellings(self.vocabulary, self.dictionary, **self._match_kw()))
+        return self._cut(spelling.nearest_spellings(self.vocabulary, self.dictionary, **self._match_kw()), "nearest")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -166,7 +175,7 @@ class Study:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self._cut(spelling.attach_scores(self.cohort_clean, spelling.post_counts(self.verdicts)))
+        return self._cut(spelling.attach_scores(self.cohort_clean, spelling.post_counts(self.verdicts)), "scores")
 
     @cached_property
     def daily_spellings(self) -> DataFrame:
