@@ -127,3 +127,24 @@ def test_sweeps_are_monotone(spark, small):
     limits = {r.max_edit_dist: r for r in spelling.edit_limit_sweep(spark, small).collect()}
     assert limits[0].mean_ratio == 0.0
     assert limits[3].n_spellings == spelling.nearest_spellings(spark, small).count()
+
+
+def test_rerunning_a_day_replaces_only_that_day(spark, small):
+    from typoclock.plans.study import read_word_entries, table_path
+    from typoclock.plans.text import store_dictionary
+    from typoclock.sources.storage import new_run_dir, read_days
+    from typoclock.sources.tweets import read_tweets
+
+    records = read_tweets(spark, table_path(small, "tweets"))
+    out = new_run_dir(spark, "test-rerun")
+    dictionary = store_dictionary(read_word_entries(spark, small), f"{out}/dictionary")
+    days = runs.days_present(records)
+    runs.run_day(records, dictionary, days[0], out)
+    runs.run_day(records, dictionary, days[1], out)
+    before_other = _bag(read_days(spark, f"{out}/scores", [days[1]]))
+    once = _bag(read_days(spark, f"{out}/scores", [days[0]]))
+    runs.run_day(records, dictionary, days[0], out)
+    assert _bag(read_days(spark, f"{out}/scores", [days[0]])) == once
+    assert _bag(read_days(spark, f"{out}/scores", [days[1]])) == before_other
+    counts = read_days(spark, f"{out}/stage_counts").collect()
+    assert sorted(str(r.source_day) for r in counts) == sorted(str(d) for d in days[:2])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from typoclock.functions.timeofday import epoch_millis
 from typoclock.plans.study import table_path
 from typoclock.sources import archive
-from typoclock.sources.storage import write_by_day
+from typoclock.sources.storage import new_run_dir, write_by_day
 from typoclock.sources.tweets import archive_day, flatten, flatten_days, read_tweets
 
 STUDY_FIRST_DAY = "2017-01-01"
@@ -51,13 +51,22 @@ def ingest_archive(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat post records from raw archive lines, one per non-blank line."""
-    return archive.ingest(_lines(spark, data_dir))
+    """Flat post records from raw archive lines, one per non-blank line.
+
+    Stores posts, the malformed-line quarantine and per-day line counts in a
+    fresh run folder and returns the stored posts.
+    """
+    return ingest_archive(_lines(spark, data_dir), new_run_dir(spark, "ingest"))
 
 
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per archive day: lines by kind (blank, malformed, delete, limit, post, other)."""
-    return archive.line_counts_by_day(_lines(spark, data_dir))
+    """Per archive day: lines by kind (blank, malformed, delete, limit, post, other).
+
+    The malformed lines are written to a quarantine table in a fresh run folder.
+    """
+    lines = _lines(spark, data_dir)
+    archive.malformed_lines(lines).write.mode("overwrite").parquet(f"{new_run_dir(spark, 'lines')}/quarantine")
+    return archive.line_counts_by_day(lines)
 
 
 def flatten_tweets(
@@ -106,9 +115,13 @@ def quarantine_records(records: DataFrame, out_dir: str) -> DataFrame:
 
 
 def invalid_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records unusable for the study, each with the sorted list of failed checks."""
-    r = record_reasons(_records(spark, data_dir))
-    return r.where(F.size("reasons") > 0).select("id", "archive_file", "reasons")
+    """Records unusable for the study, each with the sorted list of failed checks.
+
+    Stores the quarantine, the clean records and per-day counts in a fresh run
+    folder and returns the stored quarantine.
+    """
+    stored = quarantine_records(_records(spark, data_dir), new_run_dir(spark, "records"))
+    return stored.select("id", "archive_file", "reasons")
 
 
 def repeated_post_report(spark: SparkSession, data_dir: str) -> DataFrame:

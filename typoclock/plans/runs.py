@@ -195,8 +195,14 @@ def bucket_comparison(spark: SparkSession, data_dir: str, days: Iterable | None
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per archive day: all records, cohort rows and scored rows."""
-    s = Study.from_dir(spark, data_dir)
+    """Rows per archive day: all records, cohort rows and scored rows; also written as one CSV."""
+    counts = stage_count_table(Study.from_dir(spark, data_dir))
+    write_single_csv(counts.orderBy("source_day"), f"{new_run_dir(spark, 'counts')}/stage_counts_csv")
+    return counts
+
+
+def stage_count_table(s: Study) -> DataFrame:
+    """Per archive day: records, cohort rows and scored rows of a study (0 where none)."""
     pre = s.flat.groupBy("source_day").agg(F.count(F.lit(1)).alias("prefilter"))
     post = s.cohort.groupBy("source_day").agg(F.count(F.lit(1)).alias("postfilter"))
     done = s.scores.groupBy("source_day").agg(F.count(F.lit(1)).alias("processed"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from typoclock.functions.text import clean_text
 from typoclock.operators import spelling
 from typoclock.plans.study import Study, StudyParams, read_word_entries, table_path
+from typoclock.sources.storage import new_run_dir
 from typoclock.sources.tweets import read_tweets
 
 
@@ -37,8 +38,9 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_build(spark: SparkSession, data_dir: str, mode: str = "span") -> DataFrame:
-    """Cleaned, distinct ``(lang, word)`` from the raw word lists."""
-    return spelling.prepare_dictionary(read_word_entries(spark, data_dir), mode)
+    """Cleaned, distinct ``(lang, word)`` from the raw word lists, stored for reuse and read back."""
+    path = f"{new_run_dir(spark, 'dictionary')}/dictionary"
+    return store_dictionary(read_word_entries(spark, data_dir), path, mode)
 
 
 def store_dictionary(entries: DataFrame, path: str, mode: str = "span") -> DataFrame:
