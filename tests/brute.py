@@ -1,4 +1,4 @@
-"""Plain-Python versions of the study, used as brute-force references in tests.
+"""Plain-Python versions of the study, used as brute-force checks in tests.
 
 They follow the study's definitions directly (Python ``re``, a textbook
 Levenshtein, exhaustive signed-rank enumeration) and share no code with the

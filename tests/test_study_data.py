@@ -1,4 +1,4 @@
-"""The whole study on the small data folders, against the plain-Python reference."""
+"""The whole study on the small data folders, against a plain-Python version of it."""
 
 from collections import Counter, defaultdict
 
@@ -9,7 +9,7 @@ from typoclock.operators import buckets
 from typoclock.plans.study import Study
 
 
-def _reference_study(tweets, entries):
+def _python_study(tweets, entries):
     """Scores, nearest spellings and test rows computed in plain Python."""
     words = defaultdict(set)
     for r in entries:
@@ -62,12 +62,12 @@ def _reference_study(tweets, entries):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_study_matches_reference(spark, data_root, folder):
+def test_study_matches_python_version(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     s = Study.from_dir(spark, data_dir)
     tweets = s.records.collect()
     entries = s.word_entries.collect()
-    ref_scores, ref_near, ref_tests = _reference_study(tweets, entries)
+    ref_scores, ref_near, ref_tests = _python_study(tweets, entries)
 
     got_near = {(r.lang, r.tweet_word): (list(r.correct_words), r.edit_distance) for r in s.nearest.collect()}
     assert got_near == ref_near

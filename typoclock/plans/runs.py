@@ -84,7 +84,8 @@ def run_day(
     cohort = read_days(spark, f"{out_dir}/cohort", [day])
     if cohort is None:
         cohort = fresh.cohort
-    study = Study(records, None, params, dictionary=dictionary, cohort=cohort)
+    # Cohort and scores are stored outputs already; only the shared match tables are materialised.
+    study = Study(records, None, params, dictionary=dictionary, cohort=cohort, materialize=("vocabulary", "nearest"))
     if "scores" in steps:
         write_by_day(study.scores, f"{out_dir}/scores")
     if "spellings" in steps:

@@ -59,6 +59,7 @@ class Study:
         dictionary: DataFrame | None = None,
         cohort: DataFrame | None = None,
         checkpoint: bool = True,
+        materialize: tuple[str, ...] = ("cohort", "dictionary", "vocabulary", "nearest", "scores"),
     ):
         self.records = records
         self.word_entries = word_entries
@@ -66,6 +67,7 @@ class Study:
         self._dictionary = dictionary
         self._cohort = cohort
         self._checkpoint = checkpoint
+        self._materialize = set(materialize)
         self._run_dir: str | None = None
 
     def _cut(self, df: DataFrame, name: str) -> DataFrame:
@@ -75,7 +77,7 @@ class Study:
         plans short, gives the planner real sizes for join choices, and a lost
         executor recomputes only from here.
         """
-        if not self._checkpoint:
+        if not self._checkpoint or name not in self._materialize:
             return df
         if self._run_dir is None:
             self._run_dir = new_run_dir(self.spark, "study")

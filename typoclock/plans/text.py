@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from typoclock.functions.text import clean_text
 from typoclock.operators import spelling
-from typoclock.plans.study import Study, StudyParams, read_word_entries, table_path
+from typoclock.plans.study import Study, read_word_entries, table_path
 from typoclock.sources.storage import new_run_dir
 from typoclock.sources.tweets import read_tweets
 
@@ -54,10 +54,6 @@ def dictionary_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.dictionary_audit(read_word_entries(spark, data_dir))
 
 
-def token_mode_params() -> StudyParams:
-    return StudyParams(mode="token")
-
-
 def unchecked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkable tokens with no dictionary word within the limits, with occurrences."""
     s = Study.from_dir(spark, data_dir)
