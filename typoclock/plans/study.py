@@ -20,6 +20,9 @@ from typoclock.sources.storage import new_run_dir
 from typoclock.sources.tweets import flatten_days, read_tweets
 
 
+CLEAN_COLUMNS = ("source_day", "id", "user_id", "lang", "time_bucket", "ts", "hour", "clean_text")
+
+
 @dataclasses.dataclass(frozen=True)
 class StudyParams:
     """Parameters of the study; defaults are the study's own settings."""
@@ -120,7 +123,9 @@ class Study:
 
     @cached_property
     def cohort_clean(self) -> DataFrame:
-        return self._cut(spelling.with_clean_text(self.cohort, self.params.mode), "cohort")
+        # Only what tokens and scores read: the raw text and user fields stay behind.
+        clean = spelling.with_clean_text(self.cohort, self.params.mode).select(*CLEAN_COLUMNS)
+        return self._cut(clean, "cohort")
 
     # -- spelling -------------------------------------------------------------
 
