@@ -148,3 +148,24 @@ def test_rerunning_a_day_replaces_only_that_day(spark, small):
     assert _bag(read_days(spark, f"{out}/scores", [days[1]])) == before_other
     counts = read_days(spark, f"{out}/stage_counts").collect()
     assert sorted(str(r.source_day) for r in counts) == sorted(str(d) for d in days[:2])
+
+
+def test_per_language_tests_against_brute_force(spark, small):
+    scores = spelling.post_scores(spark, small).collect()
+    per = defaultdict(list)
+    for r in scores:
+        per[(str(r.source_day), r.user_id, r.lang, r.time_bucket)].append(r.mistake_ratio)
+    means = {k: sum(v) / len(v) for k, v in per.items()}
+    langs = {k[2] for k in means}
+    rows = analysis.per_language_signed_rank(spark, small).collect()
+    assert len(rows) == 6 * len(langs)
+    for r in rows:
+        diffs = [
+            means[(d, u, lg, b)] - means[(d, u, lg, r.bucket_2)]
+            for (d, u, lg, b) in means
+            if lg == r.lang and b == r.bucket_1 and (d, u, lg, r.bucket_2) in means
+        ]
+        n_pairs, n, w, p = brute.signed_rank(diffs)
+        assert (r.n_pairs, r.n_nonzero) == (n_pairs, n)
+        if w is not None:
+            assert r.statistic == pytest.approx(w) and r.p_value == pytest.approx(p, abs=1e-9)

@@ -27,9 +27,9 @@ def bucket_means(scored: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
     return scored.groupBy(*keys).agg(F.avg("mistake_ratio").alias("avg_mistake_ratio"))
 
 
-def wide_means(means: DataFrame) -> DataFrame:
-    """One row per user-day with ``avg_mistake_ratio_<bucket>`` for the four buckets."""
-    return means.groupBy("source_day", "user_id").agg(
+def wide_means(means: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user-day (and ``extra_keys``) with ``avg_mistake_ratio_<bucket>`` for the four buckets."""
+    return means.groupBy("source_day", "user_id", *extra_keys).agg(
         *[
             F.max(F.when(F.col("time_bucket") == b, F.col("avg_mistake_ratio"))).alias(f"avg_mistake_ratio_{b}")
             for b in PAIR_ORDER
@@ -37,9 +37,9 @@ def wide_means(means: DataFrame) -> DataFrame:
     )
 
 
-def paired_differences(means: DataFrame) -> DataFrame:
+def paired_differences(means: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """For each bucket pair, each user-day with both buckets: the two means and their difference."""
-    wide = wide_means(means)
+    wide = wide_means(means, extra_keys)
     pairs = F.array(
         *[
             F.struct(
@@ -52,11 +52,12 @@ def paired_differences(means: DataFrame) -> DataFrame:
         ]
     )
     return (
-        wide.select("source_day", "user_id", F.explode(pairs).alias("p"))
+        wide.select("source_day", "user_id", *extra_keys, F.explode(pairs).alias("p"))
         .where(F.col("p.avg_1").isNotNull() & F.col("p.avg_2").isNotNull())
         .select(
             "p.bucket_1",
             "p.bucket_2",
+            *extra_keys,
             "source_day",
             "user_id",
             "p.avg_1",

@@ -77,6 +77,20 @@ def per_day_signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return signed_rank.signed_rank_test(pairs, grid, groups=("source_day", "bucket_1", "bucket_2"))
 
 
+def per_language_signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six tests run separately for each post language.
+
+    Means are taken per (user-day, language, bucket) and paired within a
+    user-day and language, so each language's test uses only its own
+    dictionary's verdicts.
+    """
+    scores = Study.from_dir(spark, data_dir).scores
+    means = buckets.bucket_means(scores, extra_keys=("lang",))
+    pairs = buckets.paired_differences(means, extra_keys=("lang",))
+    grid = buckets.with_all_pairs(pairs.select("lang").distinct())
+    return signed_rank.signed_rank_test(pairs, grid, groups=("lang", "bucket_1", "bucket_2"))
+
+
 def signed_rank_null_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact null distribution of W+ for the pairs small enough for the exact p-value."""
     return signed_rank.null_distribution(Study.from_dir(spark, data_dir).pairs)
