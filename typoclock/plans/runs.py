@@ -78,7 +78,7 @@ def run_day(
     spark = records.sparkSession
     day = as_date(day)
     params = (params or StudyParams()).replace(first_day=day, last_day=day)
-    fresh = Study(records, None, params, dictionary=dictionary)
+    fresh = Study(records, None, params, dictionary=dictionary, materialize=("activity",))
     if "cohort" in steps:
         write_by_day(fresh.cohort, f"{out_dir}/cohort")
     cohort = read_days(spark, f"{out_dir}/cohort", [day])

@@ -62,7 +62,7 @@ class Study:
         dictionary: DataFrame | None = None,
         cohort: DataFrame | None = None,
         checkpoint: bool = True,
-        materialize: tuple[str, ...] = ("cohort", "dictionary", "vocabulary", "nearest", "scores"),
+        materialize: tuple[str, ...] = ("activity", "cohort", "dictionary", "vocabulary", "nearest", "scores"),
     ):
         self.records = records
         self.word_entries = word_entries
@@ -111,7 +111,9 @@ class Study:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return cohort.user_day_activity(self.timed)
+        """Per user-day buckets and posts, materialised: one row per user-day, read by
+        both the hot-key table and the join, which would otherwise each re-scan the posts."""
+        return self._cut(cohort.user_day_activity(self.timed), "activity")
 
     @cached_property
     def cohort(self) -> DataFrame:
