@@ -9,7 +9,10 @@ nothing is shuffled, and it holds at most one open sequence per class.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,9 @@ from typoclock.llm.words import EDGE_CHARS, text_slices, texts_of
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
 MAX_WASTE = 20  # tokens of a sequence that may stay empty for an uncut tail
-CACHED_WORDS = 300_000
+CACHED_WORDS = 120_000
+
+_UP_TO_TAIL = f"(?s)^.*[^{re.escape(EDGE_CHARS)}]"
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -40,15 +45,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known = {"": b""}
-        new = [p for p in parts if p not in self._known]
-        for part, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[part] = np.array(coded.ids, "<u4").tobytes()
-        return [self._known[p] for p in parts]
+        if len(self._known) > CACHED_WORDS:  # words that were not used since the last change are forgotten
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        ids = [known.get(p) or older.get(p) for p in parts]
+        new = [k for k, found in enumerate(ids) if not found]
+        for k, coded in zip(new, self._tokenizer.encode_batch_fast([parts[k] for k in new], add_special_tokens=False)):
+            ids[k] = array("I", coded.ids).tobytes()
+        known.update(zip(parts, ids))
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and each text's offsets into them."""
@@ -56,7 +65,7 @@ class WordTokenizer:
         words = split.flatten().dictionary_encode()
         lowered = pc.ascii_lower(words.dictionary)
         stems = pc.utf8_rtrim(lowered, characters=EDGE_CHARS)
-        tails = _rest(lowered, stems)
+        tails = pc.replace_substring_regex(lowered, _UP_TO_TAIL, "")
         stems, tails = stems.dictionary_encode(), tails.dictionary_encode()
         ids = self._encode(stems.dictionary.to_pylist()) + self._encode(tails.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -73,9 +82,10 @@ class WordTokenizer:
         return flat[at], np.concatenate([[0], ends])[2 * (offsets - offsets[0])]
 
 
-def _rest(words: pa.Array, stems: pa.Array) -> pa.Array:
-    """What follows each stem in its word."""
-    return pa.array([w[len(s) :] for w, s in zip(words.to_pylist(), stems.to_pylist())], pa.string())
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
 
 
 def cuts(n: int, capacity: int = CAPACITY, max_waste: int = MAX_WASTE) -> list[tuple[int, int]]:
@@ -164,9 +174,9 @@ def pack(
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = _tokenizer(path)
         packer = Packer(capacity, max_waste, TaskContext.get().partitionId() << 32)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2_000_000):
             ids, offsets = tokenizer.encode(texts_of(batch, "text"))
             for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 packer.add(doc_id, np.append(ids[offsets[k] : offsets[k + 1]], np.uint32(end_id)))
