@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 

@@ -140,18 +140,26 @@ def _train(features: np.ndarray, labels: np.ndarray, steps: int = 600, rate: flo
     return layers
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit word vectors, network and temperature on at most ``max_rows`` labelled rows.
-
-    The rows are drawn by a hash of their text, so every run draws the same ones;
-    this sample is all that reaches the fitting process. Rows without a label are
-    not used. With no labelled rows the model scores every text 0.5.
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = TRAINING_ROWS
+) -> QualityModel:
+    """Fit word vectors, network and temperature on the texts of at most ``max_rows`` labels.
+
+    The labels are drawn by a hash of their id, so every run draws the same ones, and
+    only their documents leave the scan. Null labels and labels without a document
+    are not used. Without any the model scores every text 0.5.
     """
-    sample = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("text"), "label")
+    drawn = (
+        labels.where(F.col(label_col).isNotNull())
+        .select(id_col, F.col(label_col).cast("int").alias("label"))
+        .orderBy(F.xxhash64(id_col), "label")
         .limit(max_rows)
+    )
+    sample = (
+        docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        .join(F.broadcast(drawn), id_col)
+        .orderBy(id_col, "text")
+        .select("text", "label")
         .toArrow()
         .combine_chunks()
     )
