@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typoclock.llm.words import mix, shingles, text_slices, texts_of, word_hashes
+from typoclock.llm.words import mix, powers, shingles, text_slices, texts_of, word_hashes
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.5
@@ -25,18 +25,14 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, base, np.uint64)]), dtype=np.uint64)
-
-
 class _Runs:
     """Karp-Rabin hashes of the runs of unmarked words of a text, for any run length."""
 
     def __init__(self, words: np.ndarray):
         self.free = np.ones(len(words), bool)
-        terms = mix(words.copy()) * _powers(_BASE, len(words))[:-1]
+        terms = mix(words.copy()) * powers(_BASE, len(words))[:-1]
         self.prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-        self.shift = _powers(_INVERSE, len(words))
+        self.shift = powers(_INVERSE, len(words))
 
     def hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         marked = np.concatenate([[0], np.cumsum(~self.free)])

@@ -44,6 +44,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n``, modulo 2**64."""
+    out = np.full(n + 1, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
