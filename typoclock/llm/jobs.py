@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typoclock.llm import credentials, decontamination, exact_copies, html_text, language_model, near_copies, packing, quality
+from typoclock.llm import credentials, decontamination, exact_copies, html_text, language_model, near_copies, packing, quality, repeated_passages
 from typoclock.llm import personal_data as pii
 from typoclock.llm.tables import read_table
 
@@ -85,3 +85,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("found", "added"))).alias("spans"),
     )
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
