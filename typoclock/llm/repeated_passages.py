@@ -86,26 +86,29 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES
     Ranks by a prefix give ranks by one twice as long; a prefix that occurs once
     ends the search for every passage that contains it.
     """
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    length = 1
-    rank = data.astype(np.int64) + 1
-    while length < size:
+    left = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))).astype(np.int32)
+    rank = np.zeros(len(data) + 1, np.int32)  # 0 for a prefix that occurs once
+    length = 8
+    live = np.flatnonzero(left >= length)
+    key = np.zeros(len(live), np.uint64)
+    for k in range(length):
+        key = key << np.uint64(8) | data[live + k]
+    while True:
+        order = np.argsort(key)
+        key = key[order]
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        repeated = ~(new[:-1] & new[1:])
+        rank[:] = 0
+        rank[live[order[repeated]]] = np.cumsum(new[:-1], dtype=np.int32)[repeated]
+        if length == size:
+            return np.flatnonzero(rank)
         step = min(length, size - length)
         length += step
-        live = np.flatnonzero(left >= length)
-        live = live[(rank[live] > 0) & (rank[live + step] > 0)]
-        key = rank[live] * (len(data) + 257) + rank[live + step]
-        if length == 2 or length == 4:  # few distinct values: no need to sort out single ones yet
-            _, code, count = np.unique(key, return_inverse=True, return_counts=True)
-        else:
-            order = np.argsort(key, kind="stable")
-            new = np.diff(key[order], prepend=-1) != 0
-            code = np.empty(len(key), np.int64)
-            code[order] = np.cumsum(new) - 1
-            count = np.bincount(code)
-        rank = np.zeros(len(data) + 1, np.int64)
-        rank[live] = np.where(count[code] > 1, code + 1, 0) if len(live) else 0
-    return np.flatnonzero(rank)
+        live = np.flatnonzero(rank)
+        live = live[left[live] >= length]
+        live = live[rank[live + step] > 0]
+        key = rank[live].astype(np.uint64) << np.uint64(32) | rank[live + step].astype(np.uint64)
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,7 +198,9 @@ def _guarded(run):
     return wrapped
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = MIN_BYTES, hot_segments: int = HOT_SEGMENTS
+) -> DataFrame:
     """Every document without the bytes that a repeated passage of ``size`` bytes covers.
 
     Columns: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
@@ -209,7 +214,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kinds = found.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
     kinds = stored(kinds, "segment-kinds")
     anchors = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1"), "repeated-anchors")
-    kinds = stored(kinds.join(anchors, "anchor").withColumn("hot", F.col("kinds") > HOT_SEGMENTS).select("anchor", "digest", "n", "first", "kinds", "hot"), "repeated-kinds")
+    kinds = stored(kinds.join(anchors, "anchor").withColumn("hot", F.col("kinds") > hot_segments).select("anchor", "digest", "n", "first", "kinds", "hot"), "repeated-kinds")
     whole = found.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("doc_id", "start", "passages")
     first = found.join(
         kinds.where("kinds > 1").select("anchor", "digest", "hot", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start")),
