@@ -1,6 +1,6 @@
 import datetime as dt
 
-from typoclock.functions.timeofday import with_time_of_day
+from typoclock.functions.timeofday import local_timestamp, with_time_of_day
 
 CASES = [
     ("1483228800000", 0, dt.datetime(2017, 1, 1, 0, 0, 0), "night"),
@@ -42,3 +42,10 @@ def test_local_time_table_ignores_session_zone(spark):
 def test_ts_type_is_ntz(spark):
     df = spark.createDataFrame([("1483228800000", 0)], "timestamp_ms string, utc_offset bigint")
     assert dict(with_time_of_day(df).dtypes)["ts"] == "timestamp_ntz"
+
+
+def test_times_far_from_now(spark):
+    rows = [("253402300800000", 0), ("9223372036854775807", 0), ("-9223372036854775808", -3600), ("-62135596800001", 0)]
+    df = spark.createDataFrame(rows, "ms string, off long")
+    got = [r[0] for r in df.select(local_timestamp("ms", "off").cast("string")).collect()]
+    assert got == ["+10000-01-01 00:00:00", None, None, "0000-12-31 23:59:59.999"]

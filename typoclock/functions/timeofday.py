@@ -20,8 +20,8 @@ PAIR_ORDER = ("morning", "afternoon", "evening", "night")
 # An integer numeral: optional minus sign and ASCII digits, nothing else.
 INTEGER_NUMERAL = r"\A-?[0-9]+\z"
 
-# Largest |milliseconds| from the epoch that stays inside the timestamp range.
-_MAX_ABS_MS = 253_402_300_799_999
+# Milliseconds from the epoch that a timestamp, 64-bit microseconds, can hold on either side.
+_MAX_MS = 9_223_372_036_854_775
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -40,9 +40,12 @@ def local_timestamp(timestamp_ms: Column | str, utc_offset: Column | str) -> Col
     """Wall-clock ``TIMESTAMP_NTZ`` at millisecond precision, or null."""
     ms = epoch_millis(timestamp_ms)
     shift = F.try_multiply(_as_col(utc_offset), F.lit(1000))
-    total = F.try_add(ms, shift)
-    in_range = F.abs(total) <= F.lit(_MAX_ABS_MS)
-    return F.when(in_range, F.timestamp_add("MILLISECOND", total, F.expr(_EPOCH_NTZ)))
+    return timestamp_of(F.try_add(ms, shift))
+
+
+def timestamp_of(ms: Column) -> Column:
+    """``TIMESTAMP_NTZ`` that lies ``ms`` milliseconds after the epoch, or null beyond what the type holds."""
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ)))
 
 
 def bucket_index(hour: Column | str) -> Column:

@@ -32,7 +32,6 @@ def heavy_keys(
     *,
     min_hot_rows: int = 1_000_000,
     rows_per_split: int = 250_000,
-    max_splits: int = 4096,
 ) -> DataFrame:
     """Keys with at least ``min_hot_rows`` rows, with how many splits each gets.
 
@@ -41,7 +40,7 @@ def heavy_keys(
     keys qualify, so the result is small enough to broadcast at any data size:
     a 10**11-row input yields at most 10**5 heavy keys of a few bytes each.
     """
-    n_splits = F.least(F.ceil(F.col(count_col) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
+    n_splits = F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int")
     return (
         counts.where(F.col(count_col) >= F.lit(min_hot_rows))
         .select(*keys, n_splits.alias(SPLITS))

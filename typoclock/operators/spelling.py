@@ -38,6 +38,7 @@ MAX_EDIT_DIST = 3
 
 # Dictionaries above this many rows are joined with a shuffle instead of a broadcast.
 DICTIONARY_BROADCAST_ROWS = 5_000_000
+BLOCK_PARTS = 64
 
 SCORE_COLUMNS = (
     "tweet_id",
@@ -126,16 +127,15 @@ def tokenize(posts: DataFrame) -> DataFrame:
     ).withColumn("position", (F.col("position") + 1).cast("int"))
 
 
-def vocabulary(tokens: DataFrame, min_word_len: int = MIN_WORD_LEN) -> DataFrame:
-    """Distinct checkable ``(lang, token)`` with occurrence and post counts."""
-    return (
-        tokens.where(F.length("token") >= min_word_len)
-        .groupBy("lang", "token")
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("source_day", "id").alias("n_posts"),
-        )
-    )
+def vocabulary(tokens: DataFrame, min_word_len: int = MIN_WORD_LEN, with_posts: bool = False) -> DataFrame:
+    """Distinct checkable ``(lang, token)`` with occurrences and, if asked for, post counts.
+
+    Occurrences add up before the shuffle; distinct posts need every (token, post) pair in it.
+    """
+    counts = [F.count(F.lit(1)).alias("occurrences")]
+    if with_posts:
+        counts.append(F.count_distinct("source_day", "id").alias("n_posts"))
+    return tokens.where(F.length("token") >= min_word_len).groupBy("lang", "token").agg(*counts)
 
 
 # ---------------------------------------------------------------- fuzzy join
@@ -178,10 +178,19 @@ def fuzzy_candidates(
     words = dictionary.select(
         "lang", "word", first_char("word").alias("_first"), F.length("word").alias("_len")
     )
-    words = broadcast_checked(words, small=broadcast_dictionary)
+    keys = ["lang", "_first", "_len"]
+    if broadcast_dictionary is None:
+        broadcast_dictionary = fits_broadcast(dictionary)
+    if broadcast_dictionary:
+        words = F.broadcast(words)
+    else:
+        # A shuffle on a few hundred blocks would be uneven: each is split by its tokens' hashes.
+        toks = toks.withColumn("_part", F.pmod(F.xxhash64("token"), F.lit(BLOCK_PARTS)))
+        words = words.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BLOCK_PARTS - 1).cast("long"))))
+        keys.append("_part")
     dist = F.levenshtein("token", "word", max_edit_dist)
     return (
-        toks.join(words, ["lang", "_first", "_len"])
+        toks.join(words, keys)
         .select("lang", "token", "word", dist.cast("bigint").alias("edit_distance"))
         .where(F.col("edit_distance") >= 0)
     )

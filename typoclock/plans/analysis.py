@@ -107,24 +107,19 @@ def token_mode_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(1, 2, 3, 4)) -> DataFrame:
-    """Sample sizes for each activity threshold: cohort, scores, user means, pairs."""
-    out = None
-    for k in thresholds:
-        s = Study.from_dir(spark, data_dir, StudyParams(min_buckets=k))
-        # One row of scalar subqueries over this threshold's tables.
-        row = spark.range(1).select(
-            F.lit(k).cast("int").alias("min_buckets"),
-            *[
-                df.select(F.count(F.lit(1))).scalar().alias(name)
-                for name, df in (
-                    ("n_cohort", s.cohort),
-                    ("n_scored", s.scores),
-                    ("n_user_means", s.means),
-                    ("n_pairs", s.pairs),
-                )
-            ],
-        )
-        out = row if out is None else out.unionByName(row)
+    """Sample sizes for each activity threshold: cohort, scores, user means, pairs.
+
+    One study at the lowest threshold holds the rows of all others: a row counts for
+    every threshold that its user-day reaches.
+    """
+    s = Study.from_dir(spark, data_dir, StudyParams(min_buckets=min(thresholds)))
+    active = s.activity.select("source_day", "user_id", "n_buckets")
+    out = spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in thresholds])).alias("min_buckets"))
+    for name, table in (("n_cohort", s.cohort), ("n_scored", s.scores), ("n_user_means", s.means), ("n_pairs", s.pairs)):
+        per_day = table.groupBy("source_day", "user_id").agg(F.count(F.lit(1)).alias("n")).join(active, ["source_day", "user_id"])
+        sums = per_day.agg(*[F.sum(F.when(F.col("n_buckets") >= k, F.col("n")).otherwise(0)).alias(str(k)) for k in thresholds])
+        counts = sums.select(F.explode(F.array(*[F.struct(F.lit(k).alias("min_buckets"), F.coalesce(F.col(str(k)), F.lit(0)).alias(name)) for k in thresholds])).alias("_c"))
+        out = out.join(F.broadcast(counts.select("_c.*")), "min_buckets")
     return out
 
 

@@ -30,31 +30,32 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
+def _parsed_once(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse the lines into ``out_dir/lines`` and set malformed ones aside in ``out_dir/quarantine``."""
+    parsed = archive.parse_lines(lines).withColumn("line", F.when(F.col("kind") == "malformed", F.col("line")))
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/lines")
+    stored = lines.sparkSession.read.parquet(f"{out_dir}/lines")
+    bad = stored.where(F.col("kind") == "malformed").select("archive_file", "line_no", "line")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return stored
+
+
 def ingest_archive(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse archive lines and store the three ingest outputs under ``out_dir``.
+    """Parse archive lines once and store them under ``out_dir``; returns the flat records.
 
-    ``posts``: flat records by day; ``quarantine``: malformed lines with their
-    file and line number; ``line_counts``: per-day lines read, blank and
-    malformed. Returns the stored posts, read back.
+    ``lines``: records with their line's kind; ``quarantine``: malformed lines with
+    their file and line number; ``line_counts``: per-day lines read and of each kind.
     """
-    parsed = archive.parse_lines(lines)
-    write_by_day(parsed.where(F.col("kind") != "blank").select(*archive.INGEST_COLUMNS), f"{out_dir}/posts")
-    archive.malformed_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    counts = parsed.groupBy("source_day").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("kind") == "blank").alias("n_blank"),
-        F.count_if(F.col("kind") == "malformed").alias("n_malformed"),
-    )
-    write_by_day(counts, f"{out_dir}/line_counts")
-    spark = lines.sparkSession
-    return spark.read.parquet(f"{out_dir}/posts").select(*archive.INGEST_COLUMNS)
+    stored = _parsed_once(lines, out_dir)
+    write_by_day(archive.count_kinds(stored), f"{out_dir}/line_counts")
+    return stored.where(F.col("kind") != "blank").select(*archive.INGEST_COLUMNS)
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat post records from raw archive lines, one per non-blank line.
 
-    Stores posts, the malformed-line quarantine and per-day line counts in a
-    fresh run folder and returns the stored posts.
+    Stores records, the malformed-line quarantine and per-day line counts in a
+    fresh run folder.
     """
     return ingest_archive(_lines(spark, data_dir), new_run_dir(spark, "ingest"))
 
@@ -64,9 +65,7 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The malformed lines are written to a quarantine table in a fresh run folder.
     """
-    lines = _lines(spark, data_dir)
-    archive.malformed_lines(lines).write.mode("overwrite").parquet(f"{new_run_dir(spark, 'lines')}/quarantine")
-    return archive.line_counts_by_day(lines)
+    return archive.count_kinds(_parsed_once(_lines(spark, data_dir), new_run_dir(spark, "lines")))
 
 
 def flatten_tweets(
@@ -150,10 +149,11 @@ def late_post_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive day: rows by whole days between the UTC creation date and the archive day."""
     flat = flatten(_records(spark, data_dir))
     ms = epoch_millis("timestamp_ms")
-    created = F.to_date(F.timestamp_add("MILLISECOND", ms, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
+    # Whole days as a number: a date would end before the largest timestamps do.
+    created = F.floor(ms / F.lit(86_400_000).cast("decimal(20,0)"))
     return (
-        flat.where(ms.isNotNull() & (F.abs(ms) <= F.lit(253_402_300_799_999)))
-        .select("source_day", F.date_diff("source_day", created).cast("int").alias("days_late"))
+        flat.where(ms.isNotNull())
+        .select("source_day", (F.unix_date("source_day") - created).try_cast("int").alias("days_late"))
         .groupBy("source_day", "days_late")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )

@@ -10,8 +10,8 @@ Layout of an output folder::
                          with a row here is complete
     stage_counts_csv/    the counts of all days as one CSV file with a header
 
-A day is processed from its own rows only and written with dynamic partition
-overwrite, so re-running a day replaces exactly that day. A stop in the middle
+A day is processed from its own rows only and written to its own partition
+folders, so re-running a day replaces exactly that day, also when nothing is left. A stop in the middle
 of a day leaves no ``stage_counts`` row for it; a resumed run rewrites that day
 as a whole and skips completed days.
 """
@@ -32,18 +32,21 @@ from typoclock.plans.study import (
     table_path,
 )
 from typoclock.plans.text import store_dictionary
+from typoclock.sources import archive
 from typoclock.sources.storage import (
     as_date,
     new_run_dir,
     read_days,
+    read_stored,
     stored_days,
-    write_by_day,
+    write_day,
     write_single_csv,
 )
 from typoclock.sources.tweets import archive_day, day_range_filter, flatten_days, read_tweets
 
 from typoclock.operators.spelling import SCORE_COLUMNS
 
+STAGE_COUNTS = "source_day date, prefilter long, postfilter long, processed long"
 DAY_STEPS = ("cohort", "scores", "spellings", "stage_counts")
 
 
@@ -55,12 +58,12 @@ def days_present(records: DataFrame, first_day=None, last_day=None) -> list:
     return sorted(row[0] for row in days.collect())
 
 
-def _prepared_dictionary(spark: SparkSession, entries: DataFrame, out_dir: str, mode: str) -> DataFrame:
-    path = f"{out_dir}/dictionary"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return store_dictionary(entries, path, mode)
+def prepared_dictionary(spark: SparkSession, entries: DataFrame, out_dir: str, mode: str) -> DataFrame:
+    """The stored dictionary of these entries and this cleaning mode, prepared if it is not there yet."""
+    content = entries.agg(F.bit_xor(F.xxhash64("lang", "line_no", "entry"))).first()[0] or 0
+    path = f"{out_dir}/dictionary/{mode}-{content & (2**64 - 1):016x}"
+    found = read_stored(spark, path)
+    return store_dictionary(entries, path, mode) if found is None else found
 
 
 def run_day(
@@ -79,17 +82,20 @@ def run_day(
     day = as_date(day)
     params = (params or StudyParams()).replace(first_day=day, last_day=day)
     fresh = Study(records, None, params, dictionary=dictionary, materialize=("activity",))
+    if day in stored_days(spark, f"{out_dir}/stage_counts"):
+        # The day is not complete again before its new counts are written.
+        write_day(spark.createDataFrame([], STAGE_COUNTS), f"{out_dir}/stage_counts", day)
     if "cohort" in steps:
-        write_by_day(fresh.cohort, f"{out_dir}/cohort")
+        write_day(fresh.cohort, f"{out_dir}/cohort", day)
     cohort = read_days(spark, f"{out_dir}/cohort", [day])
     if cohort is None:
         cohort = fresh.cohort
     # Cohort and scores are stored outputs already; only the shared match tables are materialised.
     study = Study(records, None, params, dictionary=dictionary, cohort=cohort, materialize=("vocabulary", "nearest"))
     if "scores" in steps:
-        write_by_day(study.scores, f"{out_dir}/scores")
+        write_day(study.scores, f"{out_dir}/scores", day)
     if "spellings" in steps:
-        write_by_day(study.daily_spellings, f"{out_dir}/spellings")
+        write_day(study.daily_spellings, f"{out_dir}/spellings", day)
     scores = read_days(spark, f"{out_dir}/scores", [day])
     if "stage_counts" in steps:
         counts = spark.range(1).select(
@@ -98,7 +104,7 @@ def run_day(
             cohort.select(F.count(F.lit(1))).scalar().alias("postfilter"),
             scores.select(F.count(F.lit(1))).scalar().alias("processed"),
         )
-        write_by_day(counts, f"{out_dir}/stage_counts")
+        write_day(counts, f"{out_dir}/stage_counts", day)
     return scores.select(*SCORE_COLUMNS)
 
 
@@ -116,10 +122,27 @@ def run_study(
 
     Completed days (those with stored stage counts) are skipped when ``resume``.
     """
-    params = params or StudyParams()
-    records = read_tweets(spark, tweets_path)
     entries = spark.read.parquet(word_entries_path).select("lang", "line_no", "entry")
-    dictionary = _prepared_dictionary(spark, entries, out_dir, params.mode)
+    return run_records(read_tweets(spark, tweets_path), entries, out_dir, first_day, last_day, params, resume)
+
+
+def run_records(
+    records: DataFrame,
+    entries: DataFrame,
+    out_dir: str,
+    first_day=None,
+    last_day=None,
+    params: StudyParams | None = None,
+    resume: bool = True,
+) -> DataFrame:
+    """:func:`run_study` over records and word-list entries from any source.
+
+    Raw archive files come in through :func:`run_raw_study`, text word lists through
+    :func:`typoclock.sources.wordlists.read_word_list_text`.
+    """
+    spark = records.sparkSession
+    params = params or StudyParams()
+    dictionary = prepared_dictionary(spark, entries, out_dir, params.mode)
     days = days_present(records, first_day, last_day)
     done = set(stored_days(spark, f"{out_dir}/stage_counts")) if resume else set()
     for day in days:
@@ -130,6 +153,19 @@ def run_study(
     return order_pairs(analysis_from_scores(read_days(spark, f"{out_dir}/scores", days)))
 
 
+def run_raw_study(lines: DataFrame, entries: DataFrame, out_dir: str, params: StudyParams | None = None) -> DataFrame:
+    """The whole study from raw archive lines; stores every output and the six tests, returns the scored posts.
+
+    Malformed lines go to ``out_dir/quarantine`` and never stop the run.
+    """
+    spark = lines.sparkSession
+    archive.malformed_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    archive.records_from_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/records")
+    tests = run_records(spark.read.parquet(f"{out_dir}/records"), entries, out_dir, params=params)
+    tests.write.mode("overwrite").parquet(f"{out_dir}/tests")
+    return read_days(spark, f"{out_dir}/scores").select(*SCORE_COLUMNS)
+
+
 def compare_stored_buckets(spark: SparkSession, out_dir: str, days: Iterable | None = None) -> DataFrame:
     """The six tests over stored daily scores of ``days`` (each day read once)."""
     scores = read_days(spark, f"{out_dir}/scores", None if days is None else set(days))
@@ -153,13 +189,19 @@ def spelling_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_study(spark, table_path(data_dir, "tweets"), table_path(data_dir, "word_entries"), out)
 
 
+def raw_archive_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored posts of a study that starts from raw archive lines."""
+    lines = archive.read_archive_lines(spark, table_path(data_dir, "archive_lines"))
+    return run_raw_study(lines, read_word_entries(spark, data_dir), new_run_dir(spark, "raw-study"))
+
+
 def daily_study_run(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Process one archive day (default: the first present) and return its stored scores."""
     records = read_tweets(spark, table_path(data_dir, "tweets"))
     if day is None:
         day = days_present(records)[0]
     out = new_run_dir(spark, "day")
-    dictionary = _prepared_dictionary(spark, read_word_entries(spark, data_dir), out, "span")
+    dictionary = prepared_dictionary(spark, read_word_entries(spark, data_dir), out, "span")
     return run_day(records, dictionary, day, out)
 
 
@@ -177,7 +219,7 @@ def study_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run_study(spark, table_path(data_dir, "tweets"), table_path(data_dir, "word_entries"), out,
               first_day=days[0], last_day=days[half - 1])
     if half < len(days):
-        dictionary = spark.read.parquet(f"{out}/dictionary")
+        dictionary = prepared_dictionary(spark, read_word_entries(spark, data_dir), out, "span")
         run_day(records, dictionary, days[half], out, steps=("cohort", "scores"))
     run_study(spark, table_path(data_dir, "tweets"), table_path(data_dir, "word_entries"), out)
     return read_days(spark, f"{out}/scores").select(*SCORE_COLUMNS)

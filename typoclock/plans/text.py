@@ -34,7 +34,7 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct checkable tokens per language with occurrence and post counts."""
-    return Study.from_dir(spark, data_dir).vocabulary
+    return spelling.vocabulary(Study.from_dir(spark, data_dir).tokens, with_posts=True)
 
 
 def dictionary_build(spark: SparkSession, data_dir: str, mode: str = "span") -> DataFrame:

@@ -52,7 +52,13 @@ def write_by_day(df: DataFrame, path: str, day_col: str = DAY) -> None:
     )
 
 
-def _try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def write_day(df: DataFrame, path: str, day, day_col: str = DAY) -> None:
+    """Write the rows of one day, replacing all that was stored for it, also when ``df`` is empty."""
+    df.drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={as_date(day).isoformat()}")
+
+
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was stored there."""
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
@@ -69,7 +75,7 @@ def read_days(spark: SparkSession, path: str, days: Iterable | None = None, sche
 
     Returns None when nothing was stored at ``path`` yet.
     """
-    df = _try_read(spark, path, schema)
+    df = read_stored(spark, path, schema)
     if df is None:
         return None
     if days is not None:
@@ -85,7 +91,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
 def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
     """Days listed in a small per-day table at ``path`` (one row per day)."""
-    df = _try_read(spark, path)
+    df = read_stored(spark, path)
     if df is None:
         return []
     return sorted(r[0] for r in df.select(DAY).distinct().collect())
