@@ -86,7 +86,7 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", max_samples: int =
 def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random against ordinary) of every character pair, from ``value`` and ``is_random``.
 
-    Counts are smoothed by one half, so pairs seen in neither model count nothing.
+    A pair that is rare after its first character is judged by how common its second is at all.
     """
     width = len(ALPHABET) + 1
     counts = (
@@ -96,13 +96,15 @@ def train_markov(samples: DataFrame) -> list[float]:
         .agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
         .collect()  # at most one row per pair of characters
     )
-    seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counts}
-    ratio = []
-    for first in range(width):
-        row = [seen.get(first * width + second + 1, (0, 0)) for second in range(width)]
-        random, ordinary = (sum(r[k] for r in row) + width / 2 for k in (0, 1))
-        ratio += [math.log((a + 0.5) / random) - math.log((b + 0.5) / ordinary) for a, b in row]
-    return ratio
+    seen = {r["pair"] - 1: (r["random"], r["ordinary"]) for r in counts}
+
+    def log_model(k: int) -> list[float]:
+        rows = [[seen.get(a * width + b, (0, 0))[k] for b in range(width)] for a in range(width)]
+        single = [sum(row[b] for row in rows) + 0.5 for b in range(width)]
+        total = sum(single)
+        return [math.log((n + 5 * single[b] / total) / (sum(row) + 5)) for row in rows for b, n in enumerate(row)]
+
+    return [random - ordinary for random, ordinary in zip(log_model(0), log_model(1))]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
