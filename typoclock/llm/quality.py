@@ -64,15 +64,16 @@ def index_vectors() -> np.ndarray:
 def word_vectors(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of the index vectors around each slot's occurrences, at unit length; unseen slots keep their own."""
     index, total = index_vectors(), np.zeros((SLOTS, DIMENSIONS), np.float32)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    slots = slots.astype(np.int32)  # a pair of slots fits as well
+    owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     for step in range(1, 2 * WINDOW + 1):
         near = owner[step:] == owner[:-step]
         pairs = np.concatenate([slots[:-step][near] * SLOTS + slots[step:][near], slots[step:][near] * SLOTS + slots[:-step][near]])
         pair, count = np.unique(pairs, return_counts=True)
-        for a in range(0, len(pair), 200_000):
-            slot, other = np.divmod(pair[a : a + 200_000], SLOTS)
+        for a in range(0, len(pair), 100_000):
+            slot, other = np.divmod(pair[a : a + 100_000], SLOTS)
             starts = np.flatnonzero(np.diff(slot, prepend=-1))
-            near = index[other] * np.log1p(count[a : a + 200_000])[:, None].astype(np.float32)
+            near = index[other] * np.log1p(count[a : a + 100_000])[:, None].astype(np.float32)
             total[slot[starts]] += np.add.reduceat(near, starts)
     total += index
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
@@ -83,7 +84,7 @@ def moments(vectors: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> tupl
     lengths = np.diff(offsets)
     out = np.zeros((2, len(lengths), DIMENSIONS), np.float32)
     full = np.flatnonzero(lengths)
-    for rows in np.array_split(full, max(1, len(slots) // 500_000)):
+    for rows in np.array_split(full, max(1, len(slots) // 100_000)):
         if not len(rows):
             continue
         a, b = offsets[rows[0]], offsets[rows[-1] + 1]
