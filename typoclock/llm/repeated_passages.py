@@ -3,8 +3,10 @@
 Equal passages have the same smallest k-byte hash at the same place. That hash, the
 anchor, cuts a document into segments of passages with one anchor, and equal passages
 meet under it. Segments with the same bytes are repeated as a whole and need
-no comparison. Where segments with one anchor differ, their suffixes are sorted by prefixes
-of doubling length up to the minimum; those that stay equal are repeated.
+no comparison. Where segments with one anchor differ, intervals of their sorted suffixes
+are extended byte by byte, which gives the common prefixes by increasing length up to
+the minimum. A very frequent anchor's segments are compared in chunks first, and then
+one copy of every passage between the chunks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ MIN_BYTES = 200
 ANCHOR_BYTES = 40
 SLICE_BYTES = 1_000_000
 TASK_BYTES = 4_000_000  # of segments whose suffixes one task sorts
-HOT_SEGMENTS = 2_000  # different segments under one anchor from which single passages are counted instead
+HOT_SEGMENTS = 2_000  # different segments under one anchor that are compared at once; more are split into chunks
 
 _BASE = 0x9E3779B97F4A7C15
 _BITMAP_BITS = 32_768
@@ -80,35 +82,80 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES, ancho
     return doc, start - offsets[doc], count, grams[place], digest
 
 
+def _sorted_suffixes(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in order, and each one's rank. ``text`` holds 0 after each of its parts; an earlier part's end comes first.
+
+    Ranks by a prefix give ranks by one twice as long, until no two are equal.
+    """
+    known = 7
+    padded = np.append(text, np.zeros(known, text.dtype))
+    key = np.zeros(len(text), np.uint64)
+    for k in range(known):
+        key = key << np.uint64(9) | np.where(left > k, padded[k : k + len(text)], 0).astype(np.uint64)
+    order = np.argsort(key).astype(np.int32)
+    key = key[order]
+    rank = np.empty(len(text), np.int32)
+    slots = np.arange(len(text), dtype=np.int32)
+    while len(slots):
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        first = np.flatnonzero(new)
+        rank[order[slots]] = np.repeat(slots[first[:-1]], np.diff(first))
+        slots = slots[~(new[:-1] & new[1:])]
+        at = order[slots]
+        inside = left[at] >= known
+        then = np.where(inside, rank[np.where(inside, at + known, 0)], at)
+        key = rank[at].astype(np.uint64) << np.uint64(32) | then.astype(np.uint64)
+        sort = np.argsort(key)
+        order[slots], key = at[sort], key[sort]
+        known *= 2
+    return order, rank
+
+
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES) -> np.ndarray:
     """Positions whose next ``size`` bytes, inside one text, also start at another position.
 
-    Ranks by a prefix give ranks by one twice as long; a prefix that occurs once
-    ends the search for every passage that contains it.
+    An interval of the sorted suffixes holds those that start with one string. All
+    intervals of one length are extended by the byte before them (its place in the
+    Burrows-Wheeler transform leads to the longer string's interval). An end that no
+    shorter string had tells how much the suffixes on its two sides have in common, and
+    only such intervals are extended further. Ends still unknown at the minimum length
+    lie between repeated passages.
     """
-    left = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))).astype(np.int32)
-    rank = np.zeros(len(data) + 1, np.int32)  # 0 for a prefix that occurs once
-    length = 8
-    live = np.flatnonzero(left >= length)
-    key = np.zeros(len(live), np.uint64)
-    for k in range(length):
-        key = key << np.uint64(8) | data[live + k]
-    while True:
-        order = np.argsort(key)
-        key = key[order]
-        new = np.ones(len(key) + 1, bool)
-        new[1:-1] = key[1:] != key[:-1]
-        repeated = ~(new[:-1] & new[1:])
-        rank[:] = 0
-        rank[live[order[repeated]]] = np.cumsum(new[:-1], dtype=np.int32)[repeated]
-        if length == size:
-            return np.flatnonzero(rank)
-        step = min(length, size - length)
-        length += step
-        live = np.flatnonzero(rank)
-        live = live[left[live] >= length]
-        live = live[rank[live + step] > 0]
-        key = rank[live].astype(np.uint64) << np.uint64(32) | rank[live + step].astype(np.uint64)
+    lengths = np.diff(offsets)
+    parts = len(lengths)
+    part = np.repeat(np.arange(parts, dtype=np.int32), lengths)
+    text = np.zeros(len(data) + parts, np.int16)
+    text[np.arange(len(data)) + part] = data.astype(np.int16) + 1
+    ends = offsets[1:] + np.arange(parts)
+    left = (np.repeat(ends, lengths + 1) - np.arange(len(text))).astype(np.int32)
+    order, rank = _sorted_suffixes(text, left)
+    extends = text[order - 1] > 0  # the last byte of ``text`` is an end, so the first suffix is not extended
+    longer = rank[order - 1]
+    byte = text[order]
+    edge = np.ones(len(text) + 1, bool)
+    edge[1:-1] = (byte[1:] != byte[:-1]) | (byte[1:] == 0)
+    known = edge.copy()
+    bounds = np.flatnonzero(edge).astype(np.int32)
+    start, end = bounds[:-1], bounds[1:]
+    label, labels = np.zeros(len(text) + 1, np.int32), 0
+    for _ in range(size - 1):
+        width = end - start
+        before = np.cumsum(width) - width
+        at = np.repeat(start - before, width) + np.arange(width.sum())
+        use = extends[at]
+        to = longer[at[use]]
+        of = np.repeat(np.arange(labels + 1, labels + 1 + len(start), dtype=np.int32), width)[use]
+        labels += len(start)
+        label[to] = of
+        start = np.sort(to[(label[to - 1] != of) | edge[to]])
+        end = np.sort(to[(label[to + 1] != of) | edge[to + 1]]) + 1
+        new = ~known[end]
+        start, end = start[new], end[new]
+        if not len(start):
+            break
+        known[end] = True
+    at = np.sort(order[~(known[:-1] & known[1:])]).astype(np.int64)
+    return at - np.searchsorted(ends, at)
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,9 +177,9 @@ def _segment_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, start int, passages int, anchor long, digest long")
 
 
-def _differing(docs: DataFrame, wanted: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Bytes of the ``wanted`` segments, and for hot anchors two hashes of every single passage instead."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "anchor", "hot")).alias("parts"))
+def _differing(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """Bytes of the ``wanted`` segments, with their ``anchor`` and ``chunk`` (null unless the anchor is hot)."""
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "anchor", "chunk")).alias("parts"))
     rows = _probably_in(docs, lists).where("_listed").drop("_listed").join(lists, "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,21 +187,47 @@ def _differing(docs: DataFrame, wanted: DataFrame, size: int) -> tuple[DataFrame
             out = []
             for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "parts"))):
                 data = text.encode()
-                out += [(doc_id, p["start"], p["anchor"], p["hot"], data[p["start"] : p["start"] + p["passages"] - 1 + size]) for p in parts]
+                out += [(doc_id, p["start"], p["anchor"], p["chunk"], data[p["start"] : p["start"] + p["passages"] - 1 + size]) for p in parts]
             if out:
-                yield _batch(**{n: pa.array(c, t) for n, c, t in zip(("doc_id", "start", "anchor", "hot", "bytes"), zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary()))})
+                yield _batch(**{n: pa.array(c, t) for n, c, t in zip(("doc_id", "start", "anchor", "chunk", "bytes"), zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))})
+
+    return stored(rows.mapInArrow(cut, "doc_id long, start int, anchor long, chunk long, bytes binary"), "segments")
+
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "bytes", SLICE_BYTES // 4):
+def _between_chunks(cuts: DataFrame, size: int) -> DataFrame:
+    """Repeated passages among segments of hot anchors, as runs of starts.
+
+    A passage that occurs twice in a task is settled there. Of every passage a task
+    has, one copy is counted with those of the other tasks, under two hashes; only
+    passages that a task has once can still turn out to be repeated.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "bytes", TASK_BYTES):
             data, offsets = _bytes_of(batch.column("bytes"))
             at = np.flatnonzero(np.arange(len(data)) + size <= np.repeat(offsets[1:], np.diff(offsets)))
             part = np.searchsorted(offsets, at, side="right") - 1
-            x, y = (RollingHash(data, base)(at, at + size).view(np.int64) for base in (_BASE, 0xD1342543DE82EF95))
-            place = batch.column("start").to_numpy()[part] + at - offsets[part]
-            yield _batch(x=x, y=y, doc_id=batch.column("doc_id").take(pa.array(part)), start=place.astype(np.int32))
+            place = (batch.column("start").to_numpy()[part] + at - offsets[part]).astype(np.int32)
+            x, y = (RollingHash(data, base)(at, at + size) for base in (_BASE, 0xD1342543DE82EF95))
+            order = np.lexsort((y, x))
+            new = np.concatenate([[True], (np.diff(x[order]) != 0) | (np.diff(y[order]) != 0), [True]])
+            alone = np.zeros(len(at), bool)
+            alone[order] = new[:-1] & new[1:]
+            one = order[new[:-1]]
+            ids = batch.column("doc_id")
+            yield _batch(x=x[one].view(np.int64), y=y[one].view(np.int64), doc_id=ids.take(pa.array(part[one])), start=place[one], passages=alone[one].astype(np.int32))
+            again = np.flatnonzero(~alone)
+            of, start, count = _runs(part[again], place[again])
+            none = pa.nulls(len(of), pa.int64())
+            yield _batch(x=none, y=none, doc_id=ids.take(pa.array(of)), start=start, passages=count.astype(np.int32))
 
-    cuts = stored(rows.mapInArrow(cut, "doc_id long, start int, anchor long, hot boolean, bytes binary"), "segments")
-    return cuts.where("not hot"), cuts.where("hot").select("doc_id", "start", "bytes").mapInArrow(fingerprints, "x long, y long, doc_id long, start int")
+    total = cuts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    chunks = cuts.repartition(int(total // TASK_BYTES) + 1, "anchor", "chunk").select("doc_id", "start", "bytes")
+    found = stored(chunks.mapInArrow(run, "x long, y long, doc_id long, start int, passages int"), "passages")
+    copies = found.where("x is not null")
+    twice = copies.groupBy("x", "y").agg(F.count("*").alias("n"), F.max("passages").alias("open")).where("n > 1 and open = 1").select("x", "y")
+    single = copies.where("passages = 1").join(stored(twice, "repeated-passages"), ["x", "y"])
+    return found.where("x is null").unionByName(single).select("doc_id", "start", "passages")
 
 
 def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -214,17 +287,15 @@ def remove_repeats(
     kinds = found.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
     kinds = stored(kinds, "segment-kinds")
     anchors = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1"), "repeated-anchors")
-    kinds = stored(kinds.join(anchors, "anchor").withColumn("hot", F.col("kinds") > hot_segments).select("anchor", "digest", "n", "first", "kinds", "hot"), "repeated-kinds")
+    chunk = F.when(F.col("kinds") > hot_segments, F.pmod("digest", F.ceil(F.col("kinds") / hot_segments)))
+    kinds = stored(kinds.join(anchors, "anchor").select("anchor", "digest", "n", "first", "kinds", chunk.alias("chunk")), "repeated-kinds")
     whole = found.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("doc_id", "start", "passages")
     first = found.join(
-        kinds.where("kinds > 1").select("anchor", "digest", "hot", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start")),
+        kinds.where("kinds > 1").select("anchor", "digest", "chunk", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start")),
         ["anchor", "digest", "doc_id", "start"],
     )
-    cuts, passages = _differing(docs, stored(first, "first-segments"), size)
-    passages = stored(passages, "passages")
-    twice = stored(passages.groupBy("x", "y").count().where("count > 1").drop("count"), "repeated-passages")
-    single = passages.join(twice, ["x", "y"]).select("doc_id", "start", F.lit(1).alias("passages"))
-    runs = whole.unionByName(_equal_suffixes(cuts, size)).unionByName(single)
+    cuts = _differing(docs, stored(first, "first-segments"), size)
+    runs = whole.unionByName(_equal_suffixes(cuts.where("chunk is null"), size)).unionByName(_between_chunks(cuts.where("chunk is not null"), size))
     lists = stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("runs")), "repeated-runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
