@@ -82,18 +82,19 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES, ancho
     return doc, start - offsets[doc], count, grams[place], digest
 
 
-def _sorted_suffixes(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in order, and each one's rank. ``text`` holds 0 after each of its parts; an earlier part's end comes first.
+def _sorted_suffixes(text: np.ndarray, left: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes in order, each one's rank, and where the first ``known`` bytes (7 at most) change in that order.
 
-    Ranks by a prefix give ranks by one twice as long, until no two are equal.
+    ``text`` holds 0 after each of its parts; an earlier part's end comes first. Ranks
+    by a prefix give ranks by one twice as long, until no two are equal.
     """
-    known = 7
     padded = np.append(text, np.zeros(known, text.dtype))
     key = np.zeros(len(text), np.uint64)
     for k in range(known):
         key = key << np.uint64(9) | np.where(left > k, padded[k : k + len(text)], 0).astype(np.uint64)
     order = np.argsort(key).astype(np.int32)
     key = key[order]
+    edge = np.concatenate([[True], (key[1:] != key[:-1]) | (left[order[1:]] < known), [True]])
     rank = np.empty(len(text), np.int32)
     slots = np.arange(len(text), dtype=np.int32)
     while len(slots):
@@ -108,7 +109,7 @@ def _sorted_suffixes(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np
         sort = np.argsort(key)
         order[slots], key = at[sort], key[sort]
         known *= 2
-    return order, rank
+    return order, rank, edge
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES) -> np.ndarray:
@@ -128,17 +129,15 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, size: int = MIN_BYTES
     text[np.arange(len(data)) + part] = data.astype(np.int16) + 1
     ends = offsets[1:] + np.arange(parts)
     left = (np.repeat(ends, lengths + 1) - np.arange(len(text))).astype(np.int32)
-    order, rank = _sorted_suffixes(text, left)
+    length = min(7, size)
+    order, rank, edge = _sorted_suffixes(text, left, length)
     extends = text[order - 1] > 0  # the last byte of ``text`` is an end, so the first suffix is not extended
     longer = rank[order - 1]
-    byte = text[order]
-    edge = np.ones(len(text) + 1, bool)
-    edge[1:-1] = (byte[1:] != byte[:-1]) | (byte[1:] == 0)
     known = edge.copy()
     bounds = np.flatnonzero(edge).astype(np.int32)
     start, end = bounds[:-1], bounds[1:]
     label, labels = np.zeros(len(text) + 1, np.int32), 0
-    for _ in range(size - 1):
+    for _ in range(size - length):
         width = end - start
         before = np.cumsum(width) - width
         at = np.repeat(start - before, width) + np.arange(width.sum())
