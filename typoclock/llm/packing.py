@@ -33,6 +33,24 @@ _UP_TO_TAIL = f"(?s)^.*[^{re.escape(EDGE_CHARS)}]"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _stems_and_tails(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word up to its last letter or digit, and the punctuation straight after it.
+
+    A tokenizer keeps symbols and combining marks together with the punctuation
+    that follows them, so a word with one in that place stays whole.
+    """
+    words = pc.ascii_lower(words)
+    ended = pc.not_equal(words, pc.utf8_rtrim(words, characters=EDGE_CHARS))
+    whole = words.filter(ended)
+    stems = pc.utf8_rtrim(whole, characters=EDGE_CHARS)
+    # Some letters are a letter and a mark once normalised, and so is the lower case of \u0130.
+    normal = pc.utf8_normalize(stems, "NFC")
+    apart = pc.and_not(pc.match_substring_regex(normal, r"[\p{L}\p{N}]$"), pc.ends_with(normal, "\u0130"))
+    tails = pc.if_else(apart, pc.replace_substring_regex(whole, _UP_TO_TAIL, ""), "")
+    none = pa.repeat("", len(words))
+    return pc.replace_with_mask(words, ended, pc.if_else(apart, stems, whole)), pc.replace_with_mask(none, ended, tails)
+
+
 class WordTokenizer:
     """Token ids from a tokenizer that joins neither words nor a word's letters with the punctuation after it.
 
@@ -63,10 +81,7 @@ class WordTokenizer:
         """All token ids in order, and each text's offsets into them."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        lowered = pc.ascii_lower(words.dictionary)
-        stems = pc.utf8_rtrim(lowered, characters=EDGE_CHARS)
-        tails = pc.replace_substring_regex(lowered, _UP_TO_TAIL, "")
-        stems, tails = stems.dictionary_encode(), tails.dictionary_encode()
+        stems, tails = (part.dictionary_encode() for part in _stems_and_tails(words.dictionary))
         ids = self._encode(stems.dictionary.to_pylist()) + self._encode(tails.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
