@@ -30,6 +30,7 @@ _BAD_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|shoutbox|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+_DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|repl(?:y|ies)|respond|shoutbox)(?:$|[\s_-])", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -88,15 +89,6 @@ def _unwanted(node: Node) -> bool:
     return bool(_BAD_ROLES.search(node.attrs) or _HIDDEN.search(node.attrs) or any(_BAD_NAMES.search(m.strip("\"'")) for m in _NAMES.findall(node.attrs)))
 
 
-def prune(root: Node) -> None:
-    """Take out what is never part of an article."""
-    open_nodes = [root]
-    while open_nodes:
-        node = open_nodes.pop()
-        node.children = [c for c in node.children if isinstance(c, str) or not _unwanted(c)]
-        open_nodes += [c for c in node.children if not isinstance(c, str)]
-
-
 def blocks(root: Node) -> list[tuple[Node, str, int]]:
     """(block element, text, characters in links) in page order; white space inside a block is one space."""
     out: list[tuple[Node, str, int]] = []
@@ -135,6 +127,46 @@ def blocks(root: Node) -> list[tuple[Node, str, int]]:
     return out
 
 
+def _ancestors(node: Node | None) -> Iterator[Node]:
+    while node is not None:
+        yield node
+        node = node.parent
+
+
+def _is_discussion(node: Node) -> bool:
+    return any(_DISCUSSION.search(m.strip("\"'")) for m in _NAMES.findall(node.attrs))
+
+
+def prune(root: Node) -> None:
+    """Take out what is never part of an article.
+
+    Names such as ``has-sidebar`` and forms also stand around whole articles. An
+    unwanted element stays, without the unwanted ones in it, if it holds the
+    largest article or main element or most of the text outside links.
+    """
+    sizes: dict[Node, int] = {}
+    for node, text, linked in blocks(root):
+        if len(text) >= 25:
+            for up in _ancestors(node):
+                sizes[up] = sizes.get(up, 0) + len(text) - linked
+    largest: dict[str, Node] = {}
+    for node in sorted(sizes, key=sizes.get):
+        if node.name in ("article", "main") and not any(map(_is_discussion, _ancestors(node))):
+            largest[node.name] = node
+    around = {up for node in largest.values() for up in _ancestors(node)}
+    open_nodes = [(root, sizes.get(root, 0))]
+    while open_nodes:
+        node, size = open_nodes.pop()
+        if node is largest.get(node.name):
+            size = sizes[node]
+        node.children = [
+            c for c in node.children
+            if isinstance(c, str) or not _unwanted(c)
+            or not _HIDDEN.search(c.attrs) and (c in around or 2 * sizes.get(c, 0) > size and not _is_discussion(c))
+        ]
+        open_nodes += [(c, size) for c in node.children if not isinstance(c, str)]
+
+
 def _within(node: Node | None, top: Node) -> bool:
     while node is not None and node is not top:
         node = node.parent
