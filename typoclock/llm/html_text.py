@@ -2,7 +2,7 @@
 
 Every paragraph earns points for its length and its commas and passes them to its
 ancestors, less with each level. Link-heavy containers lose points. The best
-container is the article; neighbours that score or read like it are kept with it.
+container is the article; neighbours whose text is not mostly links are kept with it.
 """
 
 from __future__ import annotations
@@ -201,18 +201,20 @@ def main_text(page: str | None) -> str:
         _within(best.parent, up) for up in score if up.name == "article"
     ):
         best = best.parent  # the article element holds all of the article
-    kept = [best]
-    if best.parent is not None and best.name not in ("article", "main"):
-        for near in best.parent.children:
-            if isinstance(near, str) or near is best:
-                continue
-            own = [(t, linked) for n, t, linked in found if _within(n, near)]
-            length, links = sum(len(t) for t, _ in own), sum(x for _, x in own)
-            if score.get(near, 0) >= max(3, 0.2 * score[best]) or (
-                near.name in ("p", "h1", "h2", "h3", "blockquote", "pre") and length and links < 0.25 * length
-            ):
-                kept.append(near)
-    return "\n".join(text for node, text, _ in found if any(_within(node, top) for top in kept))
+    if best.name in ("article", "main") or best.parent is None:
+        return "\n".join(text for node, text, _ in found if _within(node, best))
+    sections = lambda node: sum(n.name == "section" and n.parent is node for n in sizes)
+    while best.parent.parent is not None and best.parent.name not in ("article", "main") and (
+        sizes[best.parent] == sizes[best] or best.parent.name == "section" and sections(best.parent.parent) > 1
+    ):
+        best = best.parent  # a part of the article, with others beside it
+    parts: dict[Node | int, list[tuple[str, int]]] = {}  # texts straight in the parent are parts of their own
+    for k, (node, text, linked) in enumerate(found):
+        part = k if node is best.parent else next((up for up in _ancestors(node) if up.parent is best.parent), None)
+        if part is not None:
+            parts.setdefault(part, []).append((text, linked))
+    few_links = lambda own: 2 * sum(linked for _, linked in own) <= sum(len(text) for text, _ in own)
+    return "\n".join(text for part, own in parts.items() if part is best or few_links(own) for text, _ in own)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
