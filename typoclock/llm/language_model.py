@@ -1,123 +1,192 @@
 """Cross-entropy difference: how much more a text looks like a target corpus than like the background.
 
-Two bigram models share one vocabulary. Words are numbered by hash into a fixed
-number of slots, so both models have a size that does not depend on the corpus,
-while their counts come from all of it. A document's score is the mean, over its
-words, of the background model's log-probability less the target's.
+Two bigram models share one table of counts, with an entry for every word and word
+pair of the corpus. The table is stored in parts by hash, so it grows with the
+corpus while no process holds more than one part. Texts are scored in blocks: a
+block asks each part once for all its words and pairs, so a frequent pair costs no
+more than a rare one. A document's score is the mean, over its words, of the
+background model's log-probability less the target's.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typoclock.llm.tables import extended
+from typoclock.llm.tables import extended, stored
 from typoclock.llm.words import mix, text_slices, texts_of, word_hashes
 
-SLOTS = 1 << 19  # of words, and as many of word pairs
+PART_BITS = 10  # of a hash, naming the part of the table that it is in
+BLOCK_BYTES = 8_000_000
 PAIR_WEIGHT = 0.5
 
 
-def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word slots, the slots of each word with the one before it, and the offsets; -1 stands for a text's first word."""
+def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (odd), of each word with the one before it (even), and the documents' offsets."""
     words, offsets = word_hashes(texts)
     before = np.concatenate([np.zeros(1, np.uint64), words[:-1]]) if len(words) else words
     before[offsets[:-1][np.diff(offsets) > 0]] = 0
     pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
-    return (words % np.uint64(SLOTS)).astype(np.int64), (pairs % np.uint64(SLOTS)).astype(np.int64) + SLOTS, offsets
+    return words | np.uint64(1), pairs & ~np.uint64(1), offsets
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes, dtype: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+
+
+def _entries_of(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, np.uint64), dtype=np.uint64)
+
+
+def _joined(column: pa.ChunkedArray, unpack: Callable[[bytes], np.ndarray] = _unpacked) -> np.ndarray:
+    """The values of all rows in order."""
+    return np.concatenate([unpack(b""), *map(unpack, column.to_pylist())])
+
+
+def _by_part(entries: np.ndarray, *counts: np.ndarray) -> list[pa.Array]:
+    """The part numbers of sorted entries, and one packed value per part of the entries' steps and of each count."""
+    part = (entries >> np.uint64(64 - PART_BITS)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    cut = list(zip(starts, np.append(starts[1:], len(part))))
+    steps = [_packed(np.diff(entries[a:b], prepend=np.uint64(0))) for a, b in cut]
+    return [pa.array(part[starts]), pa.array(steps, pa.binary()), *(pa.array([_packed(x[a:b]) for a, b in cut], pa.binary()) for x in counts)]
 
 
 @dataclasses.dataclass
 class LanguageModels:
-    """Log-probabilities per slot; row 0 is the target model, row 1 the background."""
-
-    words: np.ndarray
-    counts: np.ndarray
-
-    def losses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cross-entropy of each text under both models, and its words; zeros for a text without words."""
-        word, pair, offsets = _slots(texts)
-        n = np.diff(offsets)
-        out = np.zeros((2, len(n)))
-        full = np.flatnonzero(n)
-        if len(full):
-            first = np.zeros(len(word), bool)
-            first[offsets[full]] = True
-            before = np.concatenate([[0], word[:-1]])
-            for k in (0, 1):
-                single = self.words[k][word]
-                seen = np.where(first, 0, self.counts[k][before])
-                # Absent histories leave all weight to the single word.
-                joint = np.minimum(self.counts[k][pair] / np.maximum(seen, 1), 1)
-                weight = PAIR_WEIGHT * seen / (seen + 5)
-                loss = -np.log(weight * joint + (1 - weight) * single)
-                out[k, full] = np.add.reduceat(loss, offsets[full]) / n[full]
-        return out[0], out[1], n
-
-
-def slot_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
-    """Occurrences of every slot in the target texts and in all texts; each task adds up its own first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * SLOTS), np.int64)
-        for batch in text_slices(batches, "text"):
-            word, pair, offsets = _slots(texts_of(batch, "text"))
+    """Counts of every word and word pair in the target texts and in all texts, and their sums over the words."""
+
+    counts: DataFrame
+    target_words: int
+    all_words: int
+    distinct_words: int
+
+
+def _losses(word: np.ndarray, pair: np.ndarray, offsets: np.ndarray, counts: np.ndarray, total: float, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cross-entropy of each text under both models, and its words; zeros for a text without words.
+
+    ``word`` and ``pair`` are places in ``counts``.
+    """
+    n = np.diff(offsets)
+    out = np.zeros((2, len(n)))
+    full = np.flatnonzero(n)
+    if len(full):
+        first = np.zeros(len(word), bool)
+        first[offsets[full]] = True
+        before = np.concatenate([[0], word[:-1]])
+        for k in (0, 1):
+            single = (counts[k][word] + 0.01) / (total + 0.01 * (distinct + 1))
+            seen = np.where(first, 0, counts[k][before])
+            # Absent histories leave all weight to the single word.
+            joint = np.minimum(counts[k][pair] / np.maximum(seen, 1), 1)
+            weight = PAIR_WEIGHT * seen / (seen + 5)
+            loss = -np.log(weight * joint + (1 - weight) * single)
+            out[k, full] = np.add.reduceat(loss, offsets[full]) / n[full]
+    return out, n
+
+
+def entry_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
+    """Occurrences of every word and word pair in the target texts and in all texts, one row per part of the table."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", BLOCK_BYTES):
+            word, pair, offsets = _entries(texts_of(batch, "text"))
             target = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
-            for slots in (word, pair):
-                counts[0] += np.bincount(slots[target], minlength=2 * SLOTS)
-                counts[1] += np.bincount(slots, minlength=2 * SLOTS)
-        used = np.flatnonzero(counts[1])
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[0][part]), pa.array(counts[1][part])], ["slot", "target", "background"])
+            entries, of_all = np.unique(np.concatenate([word, pair]), return_counts=True)
+            of_target = np.zeros(len(entries), np.int64)
+            found, n = np.unique(np.concatenate([word[target], pair[target]]), return_counts=True)
+            of_target[np.searchsorted(entries, found)] = n
+            yield pa.RecordBatch.from_arrays(_by_part(entries, of_target, of_all), ["part", "entries", "target", "background"])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        entries = _joined(rows["entries"], _entries_of)
+        order = np.argsort(entries, kind="stable")
+        entries = entries[order]
+        starts = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]]))
+        entries = entries[starts]
+        target, background = (np.add.reduceat(_joined(rows[c])[order], starts) for c in ("target", "background"))
+        word = entries % np.uint64(2) == 1
+        sums = [pa.array([int(x)]) for x in (target[word].sum(), background[word].sum(), word.sum())]
+        return pa.Table.from_arrays([*_by_part(entries, target, background), *sums], ["part", "entries", "target", "background", "target_words", "all_words", "distinct_words"])
 
     rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
-    return (
-        rows.mapInArrow(run, "slot long, target long, background long")
-        .groupBy("slot")
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    )
+    columns = "part long, entries binary, target binary, background binary"
+    return rows.mapInArrow(count, columns).groupBy("part").applyInArrow(merge, f"{columns}, target_words long, all_words long, distinct_words long")
 
 
 def fit_models(docs: DataFrame, text_col: str = "text", target_col: str = "is_target") -> LanguageModels:
     """Count words and word pairs of all ``docs``; rows with a true ``target_col`` form the target corpus.
 
-    The background counts are scaled to the target's number of words, so that both
-    models are smoothed alike. What reaches this process is one row per slot at
-    most. Without target texts both models are the background's.
+    The counts are stored; only their sums reach this process. Without target texts
+    both models are the background's.
     """
-    rows = slot_counts(docs, text_col, target_col).toArrow()
-    counts = np.zeros((2, 2 * SLOTS))
-    slots = rows["slot"].to_numpy()
-    counts[0, slots], counts[1, slots] = rows["target"].to_numpy(), rows["background"].to_numpy()
-    total = counts[:, :SLOTS].sum(1)
-    if not total[0]:
-        counts[0], total[0] = counts[1], total[1]
-    if total[1]:
-        counts[1] *= total[0] / total[1]
-    words = (counts[:, :SLOTS] + 0.01) / (counts[:, :SLOTS].sum(1, keepdims=True) + 0.01 * SLOTS)
-    return LanguageModels(words.astype(np.float32), counts.astype(np.float32))
+    counts = stored(entry_counts(docs, text_col, target_col), "word-counts")
+    sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("target_words", "all_words", "distinct_words"))).first()
+    return LanguageModels(counts.select("part", "entries", "target", "background"), *sums)
 
 
 def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
     """Add ``target_loss``, ``background_loss``, ``loss_difference`` (lower: more like the target) and ``n_words``.
 
     Losses are in nats per word over the whole text. A null or empty text has no
-    words and zero losses. Columns with these names are replaced.
+    words and zero losses. Columns with these names are replaced. The background
+    counts are scaled to the target's number of words, so that both models are
+    smoothed alike.
     """
     added = {"target_loss": "double", "background_loss": "double", "loss_difference": "double", "n_words": "long"}
     docs = docs.drop(*added)
     schema = extended(docs.schema, **added)
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # 8 MB, whatever the corpus
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col):
-            target, background, n = shared.value.losses(texts_of(batch, text_col))
-            columns = [pa.array(c) for c in (target, background, target - background, n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
-
-    return docs.mapInArrow(run, schema)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(size // BLOCK_BYTES + 1)))
+    target_words, all_words, distinct = models.target_words, models.all_words, models.distinct_words
+    total = target_words or all_words
+
+    def ask(rows: pa.Table) -> pa.Table:
+        found = [x for b in text_slices(rows.to_batches(), text_col, BLOCK_BYTES) for x in _entries(texts_of(b, text_col))[:2]]
+        part, entries = _by_part(np.unique(np.concatenate(found)))
+        return pa.Table.from_arrays([pa.repeat(rows["_block"][0], len(part)), part, entries], ["block", "part", "entries"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        entries = np.append(_joined(known["entries"], _entries_of), np.uint64(0))
+        counts = [np.append(_joined(known[c]), 0) for c in ("target", "background")]
+        found: list[list[bytes]] = [[], []]
+        for row in asked["entries"].to_pylist():
+            wanted = _entries_of(row)
+            at = np.searchsorted(entries[:-1], wanted)
+            at[entries[at] != wanted] = len(entries) - 1
+            for k in (0, 1):
+                found[k].append(_packed(counts[k][at]))
+        return pa.Table.from_arrays([asked["block"], asked["part"], *(pa.array(x, pa.binary()) for x in found)], ["block", "part", "target", "background"])
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("part")
+        background = _joined(answers["background"]) * (total / max(all_words, 1))
+        counts = np.stack([_joined(answers["target"]) if target_words else background, background])
+        batches = list(text_slices(rows.drop_columns("_block").to_batches(), text_col, BLOCK_BYTES))
+        found = [_entries(texts_of(b, text_col)) for b in batches]
+        # The answers are in the order of the distinct entries.
+        places = np.unique(np.concatenate([x for word, pair, _ in found for x in (word, pair)]), return_inverse=True)[1]
+        out, done = [], 0
+        for batch, (word, _, offsets) in zip(batches, found):
+            middle, end = done + len(word), done + 2 * len(word)
+            (target, other), n = _losses(places[done:middle], places[middle:end], offsets, counts, total, distinct)
+            done = end
+            columns = [pa.array(c) for c in (target, other, target - other, n)]
+            out.append(pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added]))
+        return pa.Table.from_batches(out)
+
+    # Both uses of the blocks read the same columns, so the texts are shuffled once.
+    asked = blocks.groupBy("_block").applyInArrow(ask, "block long, part long, entries binary")
+    answers = asked.groupBy("part").cogroup(models.counts.groupBy("part")).applyInArrow(answer, "block long, part long, target binary, background binary")
+    return blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
