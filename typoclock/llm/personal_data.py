@@ -55,7 +55,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _shape(word: str) -> str:
     """Letters as a or A, digits as 9; runs longer than four count as four."""
-    word = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "9", word[:64]))
+    word = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "9", word))
     return re.sub(r"(.)\1{4,}", r"\1\1\1\1", word)
 
 
