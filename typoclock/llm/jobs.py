@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typoclock.llm import credentials, decontamination, exact_copies, html_text, language_model, near_copies, packing, quality, repeated_passages
+from typoclock.llm import credentials, decontamination, exact_copies, html_text, language_model, near_copies, packing, quality, repeated_passages, toxicity
 from typoclock.llm import personal_data as pii
 from typoclock.llm.tables import read_table
 
 GOOD_FROM = 0.3  # quality score from which a document counts as good
+TOXIC_FROM = 0.3  # toxicity score from which a document counts as toxic
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,12 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a quarter of the documents, chosen by id, are held out for measuring."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "terms")
