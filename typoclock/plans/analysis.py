@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typoclock.functions.timeofday import PAIR_ORDER
 from typoclock.operators import buckets, signed_rank
-from typoclock.plans.study import Study, StudyParams, order_pairs
+from typoclock.operators.author_effects import author_effects
+from typoclock.operators.effect_size import effect_sizes
+from typoclock.plans.study import Study, StudyParams, languages, order_pairs, read_word_entries, table_path
+from typoclock.sources.tweets import read_linked_tweets
+
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
 def user_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +71,36 @@ def signed_rank_test(spark: SparkSession, data_dir: str, params: StudyParams | N
     return order_pairs(Study.from_dir(spark, data_dir, params).test)
 
 
+def bucket_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart each two buckets are: estimate and 95% interval of the difference in mistake ratio."""
+    return order_pairs(effect_sizes(Study.from_dir(spark, data_dir).pairs, buckets.pair_frame(spark)))
+
+
+def verified_bucket_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six tests run separately for verified and other authors.
+
+    An author is verified on a day if any of their cohort posts that day says so.
+    """
+    s = Study.from_dir(spark, data_dir)
+    flag = s.cohort.groupBy("source_day", "user_id").agg(F.coalesce(F.bool_or("verified"), F.lit(False)).alias("verified"))
+    pairs = s.pairs.join(flag, ["source_day", "user_id"])
+    groups = spark.range(1).select(F.explode(F.array(F.lit(True), F.lit(False))).alias("verified"))
+    return signed_rank.signed_rank_test(pairs, buckets.with_all_pairs(groups), groups=("verified", *signed_rank.PAIR_KEYS))
+
+
+def weekday_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How weekday and time of day each shift an author's mistake ratio, over several weeks and languages.
+
+    Copied posts are left out, as their spelling is not the author's own.
+    """
+    entries = read_word_entries(spark, data_dir).unionByName(read_word_entries(spark, data_dir, "more_word_entries"))
+    records = read_linked_tweets(spark, table_path(data_dir, "month_posts")).where("retweet_of is null")
+    means = Study(records, entries, StudyParams(langs=languages(entries))).means
+    day = F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.weekday("source_day") + 1)
+    rows = means.select("user_id", "avg_mistake_ratio", day.alias("weekday"), F.col("time_bucket").alias("bucket"))
+    return author_effects(rows, "avg_mistake_ratio", {"weekday": WEEKDAYS, "bucket": PAIR_ORDER})
+
+
 def pair_sign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive, negative and zero differences per bucket pair."""
     return signed_rank.sign_counts(Study.from_dir(spark, data_dir).pairs, buckets.pair_frame(spark))

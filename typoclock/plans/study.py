@@ -47,8 +47,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_word_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "word_entries")).select("lang", "line_no", "entry")
+def read_word_entries(spark: SparkSession, data_dir: str, table: str = "word_entries") -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, table)).select("lang", "line_no", "entry")
+
+
+def languages(entries: DataFrame) -> tuple[str, ...]:
+    """All languages that have a word list."""
+    return tuple(sorted(r[0] for r in entries.select("lang").distinct().collect()))
 
 
 class Study:

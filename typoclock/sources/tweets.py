@@ -36,6 +36,16 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Records that also say which posts they answer, copy or delete.
+LINKED_RECORD_SCHEMA = T.StructType(
+    [
+        *RECORD_SCHEMA.fields,
+        T.StructField("reply_to", T.LongType()),
+        T.StructField("retweet_of", T.LongType()),
+        T.StructField("deleted_id", T.LongType()),
+    ]
+)
+
 # The ten post fields in study order, then the archive day and file.
 POST_COLUMNS = (
     "id",
@@ -93,6 +103,11 @@ def read_tweets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+def read_linked_tweets(spark: SparkSession, path: str) -> DataFrame:
+    """Read archive records that hold links between posts."""
+    return spark.read.schema(LINKED_RECORD_SCHEMA).parquet(path)
+
+
 def flatten(records: DataFrame) -> DataFrame:
     """Records to the ten flat post fields, ``source_day`` and ``archive_file``."""
     return records.select(
