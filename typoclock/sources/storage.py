@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 DAY = "source_day"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,8 +54,12 @@ def write_by_day(df: DataFrame, path: str, day_col: str = DAY) -> None:
 
 
 def write_day(df: DataFrame, path: str, day, day_col: str = DAY) -> None:
-    """Write the rows of one day, replacing all that was stored for it, also when ``df`` is empty."""
-    df.drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={as_date(day).isoformat()}")
+    """Write the rows of one day, replacing all that was stored for it, also when ``df`` is empty.
+
+    A null day is the folder of rows without one.
+    """
+    name = NO_DAY if day is None else as_date(day).isoformat()
+    df.drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={name}")
 
 
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

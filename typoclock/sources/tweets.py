@@ -108,8 +108,8 @@ def read_linked_tweets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINKED_RECORD_SCHEMA).parquet(path)
 
 
-def flatten(records: DataFrame) -> DataFrame:
-    """Records to the ten flat post fields, ``source_day`` and ``archive_file``."""
+def flatten(records: DataFrame, *links: str) -> DataFrame:
+    """Records to the ten flat post fields, any ``links`` columns, ``source_day`` and ``archive_file``."""
     return records.select(
         "id",
         "text",
@@ -121,6 +121,7 @@ def flatten(records: DataFrame) -> DataFrame:
         "timestamp_ms",
         F.col("user.time_zone").alias("time_zone"),
         F.col("user.utc_offset").alias("utc_offset"),
+        *links,
         archive_day("archive_file").alias("source_day"),
         "archive_file",
     )
