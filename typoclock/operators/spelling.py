@@ -53,6 +53,10 @@ SCORE_COLUMNS = (
     "num_mistakes",
     "mistake_ratio",
 )
+SCORE_SCHEMA = (
+    "tweet_id long, source_day date, user_id long, lang string, time_bucket string, ts timestamp_ntz, hour int, "
+    "clean_text string, num_words long, num_mistakes long, mistake_ratio double"
+)
 SPELLING_COLUMNS = ("tweet_word", "lang", "correct_words", "edit_distance")
 TOKEN_COLUMNS = ("source_day", "id", "user_id", "lang", "time_bucket", "position", "token")
 
@@ -127,14 +131,18 @@ def tokenize(posts: DataFrame) -> DataFrame:
     ).withColumn("position", (F.col("position") + 1).cast("int"))
 
 
-def vocabulary(tokens: DataFrame, min_word_len: int = MIN_WORD_LEN, with_posts: bool = False) -> DataFrame:
-    """Distinct checkable ``(lang, token)`` with occurrences and, if asked for, post counts.
+def vocabulary(
+    tokens: DataFrame, min_word_len: int = MIN_WORD_LEN, with_posts: bool = False, with_first_day: bool = False
+) -> DataFrame:
+    """Distinct checkable ``(lang, token)`` with occurrences and, if asked for, post counts and first archive day.
 
     Occurrences add up before the shuffle; distinct posts need every (token, post) pair in it.
     """
     counts = [F.count(F.lit(1)).alias("occurrences")]
     if with_posts:
         counts.append(F.count_distinct("source_day", "id").alias("n_posts"))
+    if with_first_day:
+        counts.append(F.min("source_day").alias("first_day"))
     return tokens.where(F.length("token") >= min_word_len).groupBy("lang", "token").agg(*counts)
 
 

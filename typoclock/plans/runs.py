@@ -6,6 +6,7 @@ Layout of an output folder::
     cohort/              study cohort by source_day (cuts the lineage of a day)
     scores/              scored posts by source_day
     spellings/           daily nearest spellings by source_day
+    matches/             every token matched so far, by language and word list
     stage_counts/        per-day row counts by source_day; written last, so a day
                          with a row here is complete
     stage_counts_csv/    the counts of all days as one CSV file with a header
@@ -23,10 +24,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typoclock.plans.matches import MatchStore
 from typoclock.plans.study import (
     Study,
     StudyParams,
     analysis_from_scores,
+    languages,
     order_pairs,
     read_word_entries,
     table_path,
@@ -40,11 +43,12 @@ from typoclock.sources.storage import (
     read_stored,
     stored_days,
     write_day,
+    write_days,
     write_single_csv,
 )
 from typoclock.sources.tweets import archive_day, day_range_filter, flatten_days, read_tweets
 
-from typoclock.operators.spelling import SCORE_COLUMNS
+from typoclock.operators.spelling import SCORE_COLUMNS, SCORE_SCHEMA
 
 STAGE_COUNTS = "source_day date, prefilter long, postfilter long, processed long"
 DAY_STEPS = ("cohort", "scores", "spellings", "stage_counts")
@@ -66,45 +70,59 @@ def prepared_dictionary(spark: SparkSession, entries: DataFrame, out_dir: str, m
     return store_dictionary(entries, path, mode) if found is None else found
 
 
-def run_day(
+def match_store(dictionary: DataFrame, out_dir: str, params: StudyParams) -> MatchStore:
+    """The study's lasting table of matched tokens."""
+    return MatchStore(dictionary, f"{out_dir}/matches", params.langs, params.max_length_diff, params.max_edit_dist)
+
+
+def run_day(records: DataFrame, dictionary: DataFrame, day, out_dir: str, params=None, steps=DAY_STEPS) -> DataFrame:
+    """Process one archive day end to end and store its outputs; return its stored scores."""
+    return run_days(records, dictionary, [day], out_dir, params, steps)
+
+
+def run_days(
     records: DataFrame,
     dictionary: DataFrame,
-    day,
+    days: Sequence,
     out_dir: str,
     params: StudyParams | None = None,
     steps: Sequence[str] = DAY_STEPS,
 ) -> DataFrame:
-    """Process one archive day end to end and store its outputs; return its stored scores.
+    """Process some archive days together and store their outputs by day; return their stored scores.
 
     ``steps`` selects which outputs to write (all by default, stage counts last).
     """
     spark = records.sparkSession
-    day = as_date(day)
-    params = (params or StudyParams()).replace(first_day=day, last_day=day)
+    days = sorted({as_date(d) for d in days})
+    params = (params or StudyParams()).replace(first_day=days[0], last_day=days[-1])
+    records = records.where(archive_day("archive_file").isin(days))
     fresh = Study(records, None, params, dictionary=dictionary, materialize=("activity",))
-    if day in stored_days(spark, f"{out_dir}/stage_counts"):
+    for day in set(days) & set(stored_days(spark, f"{out_dir}/stage_counts")):
         # The day is not complete again before its new counts are written.
         write_day(spark.createDataFrame([], STAGE_COUNTS), f"{out_dir}/stage_counts", day)
     if "cohort" in steps:
-        write_day(fresh.cohort, f"{out_dir}/cohort", day)
-    cohort = read_days(spark, f"{out_dir}/cohort", [day])
+        write_days(fresh.cohort, f"{out_dir}/cohort", days)
+    cohort = read_days(spark, f"{out_dir}/cohort", days)
     if cohort is None:
         cohort = fresh.cohort
     # Cohort and scores are stored outputs already; only the shared match tables are materialised.
-    study = Study(records, None, params, dictionary=dictionary, cohort=cohort, materialize=("vocabulary", "nearest"))
+    study = Study(
+        records,
+        None,
+        params,
+        dictionary=dictionary,
+        cohort=cohort,
+        matches=match_store(dictionary, out_dir, params),
+        materialize=("vocabulary", "nearest"),
+    )
     if "scores" in steps:
-        write_day(study.scores, f"{out_dir}/scores", day)
+        write_days(study.scores, f"{out_dir}/scores", days)
     if "spellings" in steps:
-        write_day(study.daily_spellings, f"{out_dir}/spellings", day)
-    scores = read_days(spark, f"{out_dir}/scores", [day])
+        write_days(study.daily_spellings, f"{out_dir}/spellings", days)
+    scores = read_days(spark, f"{out_dir}/scores", days, SCORE_SCHEMA)
     if "stage_counts" in steps:
-        counts = spark.range(1).select(
-            F.lit(day).alias("source_day"),
-            study.flat.select(F.count(F.lit(1))).scalar().alias("prefilter"),
-            cohort.select(F.count(F.lit(1))).scalar().alias("postfilter"),
-            scores.select(F.count(F.lit(1))).scalar().alias("processed"),
-        )
-        write_day(counts, f"{out_dir}/stage_counts", day)
+        every = spark.createDataFrame([(d,) for d in days], "source_day date")
+        write_days(count_stages(study.flat, cohort, scores, every), f"{out_dir}/stage_counts", days)
     return scores.select(*SCORE_COLUMNS)
 
 
@@ -134,9 +152,13 @@ def run_records(
     last_day=None,
     params: StudyParams | None = None,
     resume: bool = True,
+    days_at_once: int = 1,
 ) -> DataFrame:
     """:func:`run_study` over records and word-list entries from any source.
 
+    ``days_at_once`` days are processed together: more of them take fewer, larger jobs,
+    and a stop costs as many days.
+
     Raw archive files come in through :func:`run_raw_study`, text word lists through
     :func:`typoclock.sources.wordlists.read_word_list_text`.
     """
@@ -145,12 +167,36 @@ def run_records(
     dictionary = prepared_dictionary(spark, entries, out_dir, params.mode)
     days = days_present(records, first_day, last_day)
     done = set(stored_days(spark, f"{out_dir}/stage_counts")) if resume else set()
-    for day in days:
-        if day not in done:
-            run_day(records, dictionary, day, out_dir, params)
-    counts = read_days(spark, f"{out_dir}/stage_counts", days)
+    left = [day for day in days if day not in done]
+    for k in range(0, len(left), days_at_once):
+        run_days(records, dictionary, left[k : k + days_at_once], out_dir, params)
+    counts = read_days(spark, f"{out_dir}/stage_counts", days, STAGE_COUNTS)
     write_single_csv(counts.orderBy("source_day"), f"{out_dir}/stage_counts_csv")
-    return order_pairs(analysis_from_scores(read_days(spark, f"{out_dir}/scores", days)))
+    return order_pairs(analysis_from_scores(read_days(spark, f"{out_dir}/scores", days, SCORE_SCHEMA)))
+
+
+def update_word_lists(
+    records: DataFrame, entries: DataFrame, out_dir: str, params: StudyParams | None = None, days_at_once: int = 31
+) -> DataFrame:
+    """Bring a stored study up to date with these word lists and return its scored posts.
+
+    The study then covers all languages of ``entries``. Days are processed again if they
+    have posts in a language whose list is new, changed or gone, as only these can change
+    the cohort or the scores, and only tokens of such languages are matched again. The
+    lists are noted at the end, so a stopped update starts over and ends the same.
+    """
+    spark = records.sparkSession
+    params = (params or StudyParams()).replace(langs=languages(entries))
+    dictionary = prepared_dictionary(spark, entries, out_dir, params.mode)
+    now = match_store(dictionary, out_dir, params).lists
+    noted = read_stored(spark, f"{out_dir}/word_lists", "lang string, list string")
+    before = {} if noted is None else dict(map(tuple, noted.collect()))
+    changed = [lang for lang in {*now, *before} if now.get(lang) != before.get(lang)]
+    days = days_present(records.where(F.col("lang").isin(changed))) if changed else []
+    for k in range(0, len(days), days_at_once):
+        run_days(records, dictionary, days[k : k + days_at_once], out_dir, params)
+    spark.createDataFrame(list(now.items()), "lang string, list string").write.mode("overwrite").parquet(f"{out_dir}/word_lists")
+    return read_days(spark, f"{out_dir}/scores", None, SCORE_SCHEMA).select(*SCORE_COLUMNS)
 
 
 def run_raw_study(lines: DataFrame, entries: DataFrame, out_dir: str, params: StudyParams | None = None) -> DataFrame:
@@ -163,12 +209,12 @@ def run_raw_study(lines: DataFrame, entries: DataFrame, out_dir: str, params: St
     archive.records_from_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/records")
     tests = run_records(spark.read.parquet(f"{out_dir}/records"), entries, out_dir, params=params)
     tests.write.mode("overwrite").parquet(f"{out_dir}/tests")
-    return read_days(spark, f"{out_dir}/scores").select(*SCORE_COLUMNS)
+    return read_days(spark, f"{out_dir}/scores", None, SCORE_SCHEMA).select(*SCORE_COLUMNS)
 
 
 def compare_stored_buckets(spark: SparkSession, out_dir: str, days: Iterable | None = None) -> DataFrame:
     """The six tests over stored daily scores of ``days`` (each day read once)."""
-    scores = read_days(spark, f"{out_dir}/scores", None if days is None else set(days))
+    scores = read_days(spark, f"{out_dir}/scores", None if days is None else set(days), SCORE_SCHEMA)
     return order_pairs(analysis_from_scores(scores))
 
 
@@ -196,10 +242,12 @@ def raw_archive_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_study_run(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """Process one archive day (default: the first present) and return its stored scores."""
+    """Process one archive day (default: the first present) and return its stored scores; no rows without any day."""
     records = read_tweets(spark, table_path(data_dir, "tweets"))
     if day is None:
-        day = days_present(records)[0]
+        if not (days := days_present(records)):
+            return spark.createDataFrame([], SCORE_SCHEMA).select(*SCORE_COLUMNS)
+        day = days[0]
     out = new_run_dir(spark, "day")
     dictionary = prepared_dictionary(spark, read_word_entries(spark, data_dir), out, "span")
     return run_day(records, dictionary, day, out)
@@ -216,19 +264,20 @@ def study_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     days = days_present(records)
     out = new_run_dir(spark, "resume")
     half = max(1, len(days) // 2)
-    run_study(spark, table_path(data_dir, "tweets"), table_path(data_dir, "word_entries"), out,
-              first_day=days[0], last_day=days[half - 1])
+    if days:
+        run_study(spark, table_path(data_dir, "tweets"), table_path(data_dir, "word_entries"), out,
+                  first_day=days[0], last_day=days[half - 1])
     if half < len(days):
         dictionary = prepared_dictionary(spark, read_word_entries(spark, data_dir), out, "span")
         run_day(records, dictionary, days[half], out, steps=("cohort", "scores"))
     run_study(spark, table_path(data_dir, "tweets"), table_path(data_dir, "word_entries"), out)
-    return read_days(spark, f"{out}/scores").select(*SCORE_COLUMNS)
+    return read_days(spark, f"{out}/scores", None, SCORE_SCHEMA).select(*SCORE_COLUMNS)
 
 
 def stored_scores_readback(spark: SparkSession, data_dir: str, days: Iterable | None = None) -> DataFrame:
     """Stored daily scores read back for ``days`` (default all), reading only those partitions."""
     out = _run(spark, data_dir, "readback")
-    return read_days(spark, f"{out}/scores", days).select(*SCORE_COLUMNS)
+    return read_days(spark, f"{out}/scores", days, SCORE_SCHEMA).select(*SCORE_COLUMNS)
 
 
 def bucket_comparison(spark: SparkSession, data_dir: str, days: Iterable | None = None) -> DataFrame:
@@ -246,16 +295,30 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_count_table(s: Study) -> DataFrame:
     """Per archive day: records, cohort rows and scored rows of a study (0 where none)."""
-    pre = s.flat.groupBy("source_day").agg(F.count(F.lit(1)).alias("prefilter"))
-    post = s.cohort.groupBy("source_day").agg(F.count(F.lit(1)).alias("postfilter"))
-    done = s.scores.groupBy("source_day").agg(F.count(F.lit(1)).alias("processed"))
-    return (
-        pre.join(post, "source_day", "left")
-        .join(done, "source_day", "left")
-        .select(
-            "source_day",
-            "prefilter",
-            F.coalesce("postfilter", F.lit(0)).alias("postfilter"),
-            F.coalesce("processed", F.lit(0)).alias("processed"),
-        )
-    )
+    return count_stages(s.flat, s.cohort, s.scores)
+
+
+def count_stages(flat: DataFrame, cohort: DataFrame, scores: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Rows per day in three tables, for the days of the first one or for ``days``."""
+    tables = {"prefilter": flat, "postfilter": cohort, "processed": scores}
+    counts = [t.groupBy("source_day").agg(F.count(F.lit(1)).alias(name)) for name, t in tables.items()]
+    out = counts.pop(0) if days is None else days
+    for count in counts:
+        out = out.join(count, "source_day", "left")
+    return out.select("source_day", *[F.coalesce(name, F.lit(0)).alias(name) for name in tables])
+
+
+def language_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored posts of a stored study after word lists for further languages were added to it."""
+    records, out = read_tweets(spark, table_path(data_dir, "month_posts")), new_run_dir(spark, "backfill")
+    first = read_word_entries(spark, data_dir)
+    update_word_lists(records, first, out)
+    return update_word_lists(records, first.unionByName(read_word_entries(spark, data_dir, "more_word_entries")), out)
+
+
+def token_match_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tokens that a stored study matched, each once over all its days, with their first day."""
+    records, out = read_tweets(spark, table_path(data_dir, "month_posts")), new_run_dir(spark, "match-store")
+    entries = read_word_entries(spark, data_dir)
+    run_records(records, entries, out, days_at_once=7)
+    return match_store(prepared_dictionary(spark, entries, out, "span"), out, StudyParams()).read()

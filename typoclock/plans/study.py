@@ -1,10 +1,10 @@
-"""The study as one lazy DataFrame plan, with every intermediate table exposed.
+"""The study as DataFrames, with every intermediate table exposed.
 
 ``Study`` wires the operators together for one set of parameters. Each
-property is a lazy DataFrame; nothing runs until an action, so a job that asks
-only for ``cohort`` plans only the cohort, and a job that asks for ``test``
-gets one plan from the scan to the six test rows, which Catalyst optimises as a
-whole (column pruning into the Parquet scan, shared exchanges reused).
+property is a DataFrame made when it is first asked for, so a job that asks
+only for ``cohort`` plans only the cohort. Tables that several later steps read
+are written and read back at that point (see ``materialize``); everything else
+runs only when a result is asked for.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typoclock.operators import buckets, cohort, signed_rank, spelling
+from typoclock.plans.matches import MatchStore
 from typoclock.sources.storage import new_run_dir
 from typoclock.sources.tweets import flatten_days, read_tweets
 
@@ -66,6 +67,7 @@ class Study:
         params: StudyParams | None = None,
         dictionary: DataFrame | None = None,
         cohort: DataFrame | None = None,
+        matches: MatchStore | None = None,
         checkpoint: bool = True,
         materialize: tuple[str, ...] = ("activity", "cohort", "dictionary", "vocabulary", "nearest", "scores"),
     ):
@@ -74,6 +76,7 @@ class Study:
         self.params = params or StudyParams()
         self._dictionary = dictionary
         self._cohort = cohort
+        self._matches = matches
         self._checkpoint = checkpoint
         self._materialize = set(materialize)
         self._run_dir: str | None = None
@@ -148,7 +151,8 @@ class Study:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return self._cut(spelling.vocabulary(self.tokens, self.params.min_word_len), "vocabulary")
+        days = self._matches is not None
+        return self._cut(spelling.vocabulary(self.tokens, self.params.min_word_len, with_first_day=days), "vocabulary")
 
     @cached_property
     def dictionary_is_small(self) -> bool:
@@ -162,20 +166,22 @@ class Study:
 
     def _match_kw(self) -> dict:
         p = self.params
-        return dict(
-            max_length_diff=p.max_length_diff,
-            max_edit_dist=p.max_edit_dist,
-            partitions=p.match_partitions,
-            broadcast_dictionary=self.dictionary_is_small,
-        )
+        return dict(partitions=p.match_partitions, broadcast_dictionary=self.dictionary_is_small)
+
+    def _limits(self) -> dict:
+        return dict(max_length_diff=self.params.max_length_diff, max_edit_dist=self.params.max_edit_dist)
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return spelling.fuzzy_candidates(self.vocabulary, self.dictionary, **self._match_kw())
+        return spelling.fuzzy_candidates(self.vocabulary, self.dictionary, **self._limits(), **self._match_kw())
 
     @cached_property
     def nearest(self) -> DataFrame:
-        return self._cut(spelling.nearest_spellings(self.vocabulary, self.dictionary, **self._match_kw()), "nearest")
+        """Nearest spellings, through the lasting table of matched tokens if the study has one."""
+        if self._matches is not None:
+            return self._cut(self._matches.nearest(self.vocabulary, **self._match_kw()), "nearest")
+        near = spelling.nearest_spellings(self.vocabulary, self.dictionary, **self._limits(), **self._match_kw())
+        return self._cut(near, "nearest")
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -62,6 +62,23 @@ def write_day(df: DataFrame, path: str, day, day_col: str = DAY) -> None:
     df.drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={name}")
 
 
+def write_days(df: DataFrame, path: str, days: Iterable, day_col: str = DAY) -> None:
+    """Write the rows of several days at once, replacing all that was stored for them.
+
+    Rows per day are counted while they are written; days that turn out to have none
+    are emptied afterwards.
+    """
+    days = sorted({as_date(d) for d in days})
+    if len(days) == 1:
+        return write_day(df, path, days[0], day_col)
+    seen = Observation()
+    counts = [F.count_if(F.col(day_col) == F.lit(d)).alias(d.isoformat()) for d in days]
+    write_by_day(df.hint("rebalance", day_col).observe(seen, *counts), path, day_col)
+    for day in days:
+        if not seen.get.get(day.isoformat()):
+            write_day(df.sparkSession.createDataFrame([], df.schema), path, day, day_col)
+
+
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing was stored there."""
     reader = spark.read.option("basePath", path)
@@ -78,11 +95,12 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 def read_days(spark: SparkSession, path: str, days: Iterable | None = None, schema=None) -> DataFrame | None:
     """Read a day-partitioned table, restricted to ``days`` (partition pruning).
 
-    Returns None when nothing was stored at ``path`` yet.
+    When nothing was stored at ``path`` yet, returns an empty table of ``schema``, or
+    None without one.
     """
     df = read_stored(spark, path, schema)
     if df is None:
-        return None
+        return None if schema is None else spark.createDataFrame([], schema)
     if days is not None:
         wanted = sorted({as_date(d) for d in days})
         df = df.where(F.col(DAY).isin(wanted)) if wanted else df.limit(0)
