@@ -55,13 +55,15 @@ def salted_join(
     heavy: DataFrame,
     salt_cols: Sequence[str],
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys``, splitting heavy keys across tasks.
 
     ``heavy`` is the output of :func:`heavy_keys` (bounded size, broadcast).
     ``salt_cols`` are columns of ``big`` hashed to pick a row's split. ``how`` is
-    ``inner`` or ``left`` (big side preserved). The result has the columns of
-    ``big`` followed by the non-key columns of ``small``.
+    ``inner`` or ``left`` (big side preserved). ``tasks`` fixes the number of tasks; by
+    default the planner chooses it, and may broadcast the small side. The result has the
+    columns of ``big`` followed by the non-key columns of ``small``.
     """
     keys = list(keys)
     hk = F.broadcast(heavy)
@@ -80,4 +82,28 @@ def salted_join(
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SPLITS), F.lit(1)) - 1)))
         .drop(SPLITS)
     )
+    if tasks:
+        big_s, small_s = big_s.repartition(tasks, *keys, SALT), small_s.hint("merge")
     return big_s.join(small_s, keys + [SALT], how).drop(SALT)
+
+
+def join_balance(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], salt_cols: Sequence[str], tasks: int, min_hot_rows: int
+) -> DataFrame:
+    """How many rows of ``big`` each task of the join receives, without and with splitting frequent keys.
+
+    Runs the join itself both ways and counts its rows by task. ``small`` has one row per
+    key at most. Returns ``hot_split``, ``n_rows``, ``max_key_rows`` and ``task_rows`` (largest first).
+    """
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    most = counts.select(F.max("n")).scalar()
+    hot = heavy_keys(counts, keys, "n", min_hot_rows=min_hot_rows, rows_per_split=max(1, min_hot_rows // 4))
+    out = None
+    for split in (False, True):
+        joined = salted_join(big, small, keys, hot if split else hot.limit(0), salt_cols, "left", tasks)
+        received = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
+        listed = received.agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("n"), asc=False).alias("task_rows"))
+        zero = lambda n: F.coalesce(n, F.lit(0).cast("long"))
+        row = listed.select(F.lit(split).alias("hot_split"), zero(F.col("n")).alias("n_rows"), zero(most).alias("max_key_rows"), "task_rows")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -26,7 +26,7 @@ Plan shape:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typoclock.functions.text import clean_text, first_char, split_tokens
@@ -85,8 +85,6 @@ def dictionary_audit(entries: DataFrame, mode: str = "span") -> DataFrame:
     The first line of each ``(lang, word)`` is kept. The word list is a fixed,
     bounded input, so the per-word window is small.
     """
-    from pyspark.sql import Window
-
     c = clean_entries(entries, mode)
     first = F.min("line_no").over(Window.partitionBy("lang", "word"))
     status = (
@@ -205,21 +203,17 @@ def fuzzy_candidates(
 
 
 def nearest_from_candidates(candidates: DataFrame) -> DataFrame:
-    """Smallest distance per ``(lang, token)`` and every word reaching it, sorted."""
-    agg = candidates.groupBy("lang", "token").agg(
-        F.min("edit_distance").alias("edit_distance"),
-        F.collect_list(F.struct("edit_distance", "word")).alias("_c"),
-    )
-    words = F.array_sort(
-        F.array_distinct(
-            F.transform(
-                F.filter("_c", lambda c: c["edit_distance"] == F.col("edit_distance")),
-                lambda c: c["word"],
-            )
-        )
-    )
-    return agg.select(
-        F.col("token").alias("tweet_word"), "lang", words.alias("correct_words"), "edit_distance"
+    """Smallest distance per ``(lang, token)`` and every word reaching it, sorted.
+
+    Candidates further away are dropped while ranking, so only the nearest are collected.
+    """
+    nearest = Window.partitionBy("lang", "token").orderBy("edit_distance")
+    return (
+        candidates.withColumn("_rank", F.rank().over(nearest))
+        .where("_rank = 1")
+        .groupBy("lang", "token")
+        .agg(F.sort_array(F.collect_set("word")).alias("correct_words"), F.min("edit_distance").alias("edit_distance"))
+        .select(F.col("token").alias("tweet_word"), "lang", "correct_words", "edit_distance")
     )
 
 

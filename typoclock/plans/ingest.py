@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from typoclock.functions.timeofday import epoch_millis
 from typoclock.plans.study import table_path
 from typoclock.sources import archive
-from typoclock.sources.storage import new_run_dir, write_by_day
+from typoclock.sources.storage import new_run_dir, read_days, write_by_day
 from typoclock.sources.tweets import archive_day, flatten, flatten_days, read_tweets
 
 STUDY_FIRST_DAY = "2017-01-01"
@@ -110,7 +110,7 @@ def quarantine_records(records: DataFrame, out_dir: str) -> DataFrame:
         F.count_if(~failing).alias("n_passing"), F.count_if(failing).alias("n_failing")
     )
     write_by_day(counts, f"{out_dir}/record_counts")
-    return records.sparkSession.read.parquet(f"{out_dir}/quarantine")
+    return read_days(records.sparkSession, f"{out_dir}/quarantine", None, r.schema)
 
 
 def invalid_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,11 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now:
     return w.start()
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     df = sinks.read_table(spark, f"{out_dir}/posts")
-    return None if df is None else df.select(*archive.INGEST_COLUMNS)
+    if df is None:
+        df = archive.ingest(spark.createDataFrame([], archive.LINE_SCHEMA))
+    return df.select(*archive.INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -85,8 +87,8 @@ def start_line_report(lines: DataFrame, out_dir: str, checkpoint: str, available
     return w1.start(), w2.start()
 
 
-def read_line_report(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def read_line_report(spark: SparkSession, out_dir: str) -> DataFrame:
     df = sinks.read_latest(spark, f"{out_dir}/report", ["source_day"])
     if df is None:
-        return None
+        df = archive.line_counts_by_day(spark.createDataFrame([], archive.LINE_SCHEMA))
     return df.select("source_day", "n_lines", *[f"n_{k}" for k in archive.LINE_KINDS])
