@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +25,8 @@ from typoclock.llm.words import EDGE_CHARS, text_slices, texts_of
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
 MAX_WASTE = 20  # tokens of a sequence that may stay empty for an uncut tail
-CACHED_WORDS = 120_000
+WORDS_AT_ONCE = 500
+BATCH_BYTES = 8_000_000
 
 _UP_TO_TAIL = f"(?s)^.*[^{re.escape(EDGE_CHARS)}]"
 
@@ -55,51 +55,68 @@ class WordTokenizer:
     """Token ids from a tokenizer that joins neither words nor a word's letters with the punctuation after it.
 
     For such a tokenizer a text's ids are the ids of its parts in order, so each
-    distinct part is encoded once, which is several times faster than encoding
-    running text.
+    distinct part of a batch is encoded once, which is several times faster than
+    encoding running text. Parts made of letters alone are encoded many at a time:
+    the last id of each word carries the vocabulary's end-of-word mark.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:  # words that were not used since the last change are forgotten
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        ids = [known.get(p) or older.get(p) for p in parts]
-        new = [k for k, found in enumerate(ids) if not found]
-        for k, coded in zip(new, self._tokenizer.encode_batch_fast([parts[k] for k in new], add_special_tokens=False)):
-            ids[k] = array("I", coded.ids).tobytes()
-        known.update(zip(parts, ids))
-        return ids
+        suffix = self._tokenizer.model.end_of_word_suffix
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[k for token, k in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._joins = bool(suffix)
+
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order, and how many each has."""
+        ids = [np.array(coded.ids, np.uint32) for coded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
+
+    def _encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all parts in some order, and each part's start and length there."""
+        normal = pc.utf8_lower(pc.utf8_normalize(parts, "NFC"))
+        letters = pc.and_not(pc.match_substring_regex(normal, r"^\p{L}+$"), pc.match_substring(parts, "\u0130"))
+        together = letters.to_numpy(zero_copy_only=False) & self._joins
+        words, others = parts.filter(pa.array(together)).to_pylist(), parts.filter(pa.array(~together)).to_pylist()
+        ids, _ = self._encode_all([" ".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        more, counts = self._encode_all(others)
+        lengths = np.zeros(len(parts), np.int64)
+        lengths[together], lengths[~together] = np.diff(ends, prepend=0), counts
+        starts = np.zeros(len(parts), np.int64)
+        starts[together], starts[~together] = ends - lengths[together], len(ids) + np.cumsum(counts) - counts
+        return np.concatenate([ids, more]), starts, lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and each text's offsets into them."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         stems, tails = (part.dictionary_encode() for part in _stems_and_tails(words.dictionary))
-        ids = self._encode(stems.dictionary.to_pylist()) + self._encode(tails.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
+        flat, starts, lengths = self._encode(pa.concat_arrays([stems.dictionary, tails.dictionary]))
+        # Ids of every distinct word, stem and tail together, laid out one after the other.
+        pair = np.stack([stems.indices.to_numpy(), tails.indices.to_numpy() + len(stems.dictionary)], axis=1).reshape(-1)
+        flat, size = _gather(flat, starts[pair], lengths[pair])
+        size = size.reshape(-1, 2).sum(axis=1)
         codes = words.indices.to_numpy()
-        parts = np.empty(2 * len(codes), np.int64)
-        parts[0::2] = stems.indices.to_numpy()[codes]
-        parts[1::2] = tails.indices.to_numpy()[codes] + len(stems.dictionary)
-        n = lengths[parts]
-        ends = np.cumsum(n)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.repeat((np.cumsum(lengths) - lengths)[parts] - (ends - n), n) + np.arange(total)
+        ids, n = _gather(flat, (np.cumsum(size) - size)[codes], size[codes])
         offsets = split.offsets.to_numpy().astype(np.int64)
-        return flat[at], np.concatenate([[0], ends])[2 * (offsets - offsets[0])]
+        return ids, np.concatenate([[0], np.cumsum(n)])[offsets - offsets[0]]
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` given by their starts and lengths, one after the other; and the lengths."""
+    at = np.repeat((starts - (np.cumsum(lengths) - lengths)).astype(np.int32), lengths)
+    at += np.arange(len(at), dtype=np.int32)
+    return values[at], lengths
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so that later tasks find the words of earlier ones."""
+    """One tokenizer per Python worker."""
     return WordTokenizer(path)
 
 
@@ -191,7 +208,7 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         packer = Packer(capacity, max_waste, TaskContext.get().partitionId() << 32)
-        for batch in text_slices(batches, "text", 2_000_000):
+        for batch in text_slices(batches, "text", BATCH_BYTES):
             ids, offsets = tokenizer.encode(texts_of(batch, "text"))
             for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 packer.add(doc_id, np.append(ids[offsets[k] : offsets[k + 1]], np.uint32(end_id)))
