@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from typoclock.llm import credentials, decontamination, exact_copies, html_text, language_model, near_copies, packing, quality, repeated_passages, toxicity
 from typoclock.llm import personal_data as pii
 from typoclock.llm.tables import read_table
+from typoclock.operators.spelling import broadcast_checked
 
 GOOD_FROM = 0.3  # quality score from which a document counts as good
+BROADCAST_IDS = 2_000_000
 TOXIC_FROM = 0.3  # toxicity score from which a document counts as toxic
 
 
@@ -23,8 +25,10 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
-    models = language_model.fit_models(docs.join(good, "doc_id", "left"))
-    return language_model.score_documents(docs, models).drop("text")
+    # Ids are broadcast while they are few enough, so that the texts need no shuffle to meet them.
+    docs = docs.join(broadcast_checked(good, BROADCAST_IDS), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
+    models = language_model.fit_models(docs)
+    return language_model.score_documents(docs, models, target_col="is_target").drop("text", "is_target")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,16 @@ corpus while no process holds more than one part. Texts are scored in blocks: a
 block asks each part once for all its words and pairs, so a frequent pair costs no
 more than a rare one. A document's score is the mean, over its words, of the
 background model's log-probability less the target's.
+
+Every document is scored by models without its own text: its words are taken off the
+counts first. So documents score alike whether or not they helped to build a model, and
+entries that the corpus has only once count as absent everywhere and need not be stored.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +26,8 @@ from pyspark.sql import functions as F
 from typoclock.llm.tables import extended, stored
 from typoclock.llm.words import mix, text_slices, texts_of, word_hashes
 
-PART_BITS = 10  # of a hash, naming the part of the table that it is in
+PART_BYTES = 32_000_000  # text per part of the table
+MIN_PARTS = 64
 BLOCK_BYTES = 8_000_000
 PAIR_WEIGHT = 0.5
 
@@ -53,9 +59,12 @@ def _joined(column: pa.ChunkedArray, unpack: Callable[[bytes], np.ndarray] = _un
     return np.concatenate([unpack(b""), *map(unpack, column.to_pylist())])
 
 
-def _by_part(entries: np.ndarray, *counts: np.ndarray) -> list[pa.Array]:
-    """The part numbers of sorted entries, and one packed value per part of the entries' steps and of each count."""
-    part = (entries >> np.uint64(64 - PART_BITS)).astype(np.int64)
+def _by_part(bits: int, entries: np.ndarray, *counts: np.ndarray) -> list[pa.Array]:
+    """The part numbers of sorted entries, and one packed value per part of the entries' steps and of each count.
+
+    The first ``bits`` of an entry name its part.
+    """
+    part = (entries >> np.uint64(64 - bits)).astype(np.int64)
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     cut = list(zip(starts, np.append(starts[1:], len(part))))
     steps = [_packed(np.diff(entries[a:b], prepend=np.uint64(0))) for a, b in cut]
@@ -70,33 +79,40 @@ class LanguageModels:
     target_words: int
     all_words: int
     distinct_words: int
+    part_bits: int
+
 
+def _own_counts(word: np.ndarray, pair: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each word, and each pair, of a text occurs in the same text."""
+    owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int64) << 32, np.diff(offsets))
+    own = [np.unique(owner | places, return_inverse=True, return_counts=True)[1:] for places in (word, pair)]
+    return np.stack([n[at] for at, n in own])
 
-def _losses(word: np.ndarray, pair: np.ndarray, offsets: np.ndarray, counts: np.ndarray, total: float, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cross-entropy of each text under both models, and its words; zeros for a text without words.
 
-    ``word`` and ``pair`` are places in ``counts``.
+def _loss(counts: np.ndarray, offsets: np.ndarray, total: np.ndarray, distinct: int) -> np.ndarray:
+    """Cross-entropy of each text under one model; zero for a text without words.
+
+    ``counts`` has the counts of every word, and of every word with the one before it,
+    in the order of the texts; ``total`` has the model's number of words for each text.
     """
     n = np.diff(offsets)
-    out = np.zeros((2, len(n)))
-    full = np.flatnonzero(n)
+    out, full = np.zeros(len(n)), np.flatnonzero(n)
     if len(full):
-        first = np.zeros(len(word), bool)
-        first[offsets[full]] = True
-        before = np.concatenate([[0], word[:-1]])
-        for k in (0, 1):
-            single = (counts[k][word] + 0.01) / (total + 0.01 * (distinct + 1))
-            seen = np.where(first, 0, counts[k][before])
-            # Absent histories leave all weight to the single word.
-            joint = np.minimum(counts[k][pair] / np.maximum(seen, 1), 1)
-            weight = PAIR_WEIGHT * seen / (seen + 5)
-            loss = -np.log(weight * joint + (1 - weight) * single)
-            out[k, full] = np.add.reduceat(loss, offsets[full]) / n[full]
-    return out, n
-
-
-def entry_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
-    """Occurrences of every word and word pair in the target texts and in all texts, one row per part of the table."""
+        single = (counts[0] + 0.01) / np.repeat(total + 0.01 * (distinct + 1), n)
+        # Words without one before them leave all weight to the single word.
+        seen = np.concatenate([[0], counts[0][:-1]])
+        seen[offsets[full]] = 0
+        joint = np.minimum(counts[1] / np.maximum(seen, 1), 1)
+        weight = PAIR_WEIGHT * seen / (seen + 5)
+        out[full] = np.add.reduceat(-np.log(weight * joint + (1 - weight) * single), offsets[full]) / n[full]
+    return out
+
+
+def entry_counts(docs: DataFrame, text_col: str, target_col: str, part_bits: int) -> DataFrame:
+    """Occurrences of words and word pairs in the target texts and in all texts, one row per part of the table.
+
+    What all texts together have only once is counted in the sums, but has no entry.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", BLOCK_BYTES):
@@ -106,7 +122,7 @@ def entry_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
             of_target = np.zeros(len(entries), np.int64)
             found, n = np.unique(np.concatenate([word[target], pair[target]]), return_counts=True)
             of_target[np.searchsorted(entries, found)] = n
-            yield pa.RecordBatch.from_arrays(_by_part(entries, of_target, of_all), ["part", "entries", "target", "background"])
+            yield pa.RecordBatch.from_arrays(_by_part(part_bits, entries, of_target, of_all), ["part", "entries", "target", "background"])
 
     def merge(rows: pa.Table) -> pa.Table:
         entries = _joined(rows["entries"], _entries_of)
@@ -117,7 +133,11 @@ def entry_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
         target, background = (np.add.reduceat(_joined(rows[c])[order], starts) for c in ("target", "background"))
         word = entries % np.uint64(2) == 1
         sums = [pa.array([int(x)]) for x in (target[word].sum(), background[word].sum(), word.sum())]
-        return pa.Table.from_arrays([*_by_part(entries, target, background), *sums], ["part", "entries", "target", "background", "target_words", "all_words", "distinct_words"])
+        kept = background > 1
+        columns = _by_part(part_bits, entries[kept], target[kept], background[kept])
+        if not kept.any():
+            columns = [rows["part"][:1], *[pa.array([b""], pa.binary())] * 3]
+        return pa.Table.from_arrays([*columns, *sums], ["part", "entries", "target", "background", "target_words", "all_words", "distinct_words"])
 
     rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
     columns = "part long, entries binary, target binary, background binary"
@@ -130,31 +150,38 @@ def fit_models(docs: DataFrame, text_col: str = "text", target_col: str = "is_ta
     The counts are stored; only their sums reach this process. Without target texts
     both models are the background's.
     """
-    counts = stored(entry_counts(docs, text_col, target_col), "word-counts")
+    part_bits = math.ceil(math.log2(max(MIN_PARTS, _text_bytes(docs, text_col) / PART_BYTES)))
+    counts = stored(entry_counts(docs, text_col, target_col, part_bits), "word-counts")
     sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("target_words", "all_words", "distinct_words"))).first()
-    return LanguageModels(counts.select("part", "entries", "target", "background"), *sums)
+    return LanguageModels(counts.select("part", "entries", "target", "background"), *sums, part_bits)
+
 
+def _text_bytes(docs: DataFrame, text_col: str) -> int:
+    return docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
 
-def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+
+def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "text", target_col: str | None = None) -> DataFrame:
     """Add ``target_loss``, ``background_loss``, ``loss_difference`` (lower: more like the target) and ``n_words``.
 
+    ``target_col`` says of documents that the models were built from whether they were
+    among the target texts; each of them is scored as if it had not been there. It is null
+    for other documents, and missing if there are no such documents.
+
     Losses are in nats per word over the whole text. A null or empty text has no
-    words and zero losses. Columns with these names are replaced. The background
+    words and zero losses. Columns with the added names are replaced. The background
     counts are scaled to the target's number of words, so that both models are
-    smoothed alike.
+    smoothed alike. Words and pairs that the models' texts have only once count as unseen.
     """
     added = {"target_loss": "double", "background_loss": "double", "loss_difference": "double", "n_words": "long"}
     docs = docs.drop(*added)
     schema = extended(docs.schema, **added)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(size // BLOCK_BYTES + 1)))
-    target_words, all_words, distinct = models.target_words, models.all_words, models.distinct_words
-    total = target_words or all_words
+    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(_text_bytes(docs, text_col) // BLOCK_BYTES + 1)))
+    target_words, all_words, distinct, part_bits = models.target_words, models.all_words, models.distinct_words, models.part_bits
 
     def ask(rows: pa.Table) -> pa.Table:
         found = [x for b in text_slices(rows.to_batches(), text_col, BLOCK_BYTES) for x in _entries(texts_of(b, text_col))[:2]]
-        part, entries = _by_part(np.unique(np.concatenate(found)))
+        part, entries = _by_part(part_bits, np.unique(np.concatenate(found)))
         return pa.Table.from_arrays([pa.repeat(rows["_block"][0], len(part)), part, entries], ["block", "part", "entries"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -169,10 +196,24 @@ def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "te
                 found[k].append(_packed(counts[k][at]))
         return pa.Table.from_arrays([asked["block"], asked["part"], *(pa.array(x, pa.binary()) for x in found)], ["block", "part", "target", "background"])
 
+    def score_batch(batch: pa.RecordBatch, word: np.ndarray, pair: np.ndarray, offsets: np.ndarray, counts: list[np.ndarray]) -> list[np.ndarray]:
+        n = np.diff(offsets)
+        known = batch.column(target_col).to_pylist() if target_col else [None] * len(n)
+        own, places = _own_counts(word, pair, offsets), np.stack([word, pair])
+        losses, size = [], None
+        for seen, total, took_part in zip(counts, (target_words, all_words), ([k is True for k in known], [k is not None for k in known])):
+            took_part = np.array(took_part, bool)
+            left = np.maximum(seen[places] - own * np.repeat(took_part, n), 0)
+            total = np.maximum(total - n * took_part, 0)
+            size = total if size is None else size  # of the target corpus, which the background is scaled to
+            scale = np.where(size > 0, size / np.maximum(total, 1), 1)
+            losses.append(_loss(left * np.repeat(scale, n), offsets, np.where(size > 0, size, total), distinct))
+        target, background = losses if target_words else (losses[1], losses[1])
+        return [target, background, target - background, n]
+
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
-        background = _joined(answers["background"]) * (total / max(all_words, 1))
-        counts = np.stack([_joined(answers["target"]) if target_words else background, background])
+        counts = [_joined(answers[c]) for c in ("target", "background")]
         batches = list(text_slices(rows.drop_columns("_block").to_batches(), text_col, BLOCK_BYTES))
         found = [_entries(texts_of(b, text_col)) for b in batches]
         # The answers are in the order of the distinct entries.
@@ -180,10 +221,9 @@ def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "te
         out, done = [], 0
         for batch, (word, _, offsets) in zip(batches, found):
             middle, end = done + len(word), done + 2 * len(word)
-            (target, other), n = _losses(places[done:middle], places[middle:end], offsets, counts, total, distinct)
+            columns = score_batch(batch, places[done:middle], places[middle:end], offsets, counts)
             done = end
-            columns = [pa.array(c) for c in (target, other, target - other, n)]
-            out.append(pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added]))
+            out.append(pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], [*batch.schema.names, *added]))
         return pa.Table.from_batches(out)
 
     # Both uses of the blocks read the same columns, so the texts are shuffled once.
