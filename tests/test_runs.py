@@ -5,9 +5,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from typoclock.plans import runs
-from typoclock.sources.storage import read_days, stored_days
+from typoclock.sources.storage import new_run_dir, read_days, stored_days
 from typoclock.sources.tweets import RECORD_SCHEMA
 
 DAY = dt.date(2017, 1, 1)
@@ -47,3 +48,15 @@ def test_stopped_rerun_is_not_complete(spark, dictionary):
     runs.run_day(_records(spark, [1, 8]), dictionary, DAY, out)
     runs.run_day(_records(spark, [1, 8]), dictionary, DAY, out, steps=("cohort",))
     assert stored_days(spark, f"{out}/stage_counts") == []
+
+
+def test_days_are_processed_together(spark, monkeypatch):
+    """A study over some days runs its steps once, not once a day, and stores every day."""
+    seen, run_days = [], runs.run_days
+    monkeypatch.setattr(runs, "run_days", lambda r, d, days, *a: seen.append(list(days)) or run_days(r, d, days, *a))
+    second = _records(spark, [1, 8]).withColumn("archive_file", F.regexp_replace("archive_file", "^.{10}", "2017-01/05"))
+    records = _records(spark, [1, 8]).unionByName(second)
+    out = new_run_dir(spark, "test-together")
+    runs.run_records(records, spark.createDataFrame([("en", 1, "hello")], "lang string, line_no int, entry string"), out)
+    assert [len(days) for days in seen] == [2]
+    assert sorted(r["count"] for r in read_days(spark, f"{out}/scores").groupBy("source_day").count().collect()) == [2, 2]
