@@ -85,7 +85,7 @@ def features(automaton: ahocorasick.Automaton, texts: list[str], sizes: list[int
     """Per text: weight of its different entries per word and altogether, its length, and a constant."""
     total = np.array([sum({e: w for _, e, w in find_entries(automaton, t)}.values()) for t in texts], float)
     size = np.array(sizes, float)
-    return np.stack([np.minimum(100 * total / (size + PRIOR_WORDS), 50), np.log1p(total), np.log1p(size), np.ones(len(size))], axis=1)
+    return np.stack([np.minimum(100 * total / (size + PRIOR_WORDS), 50), np.log1p(total), np.log(size + PRIOR_WORDS), np.ones(len(size))], axis=1)
 
 
 def _log_odds(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
