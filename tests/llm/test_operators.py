@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -243,6 +244,17 @@ def test_language_models_prefer_their_own_words(spark):
     assert (rows[60].n_words, rows[61].target_loss) == (0, 0.0)
 
 
+def test_distinct_entries_need_less_memory_than_all_occurrences():
+    occurrences = np.arange(100_000, dtype=np.uint64) % np.uint64(1000)
+    slices = [(occurrences, occurrences, None)] * 30
+    tracemalloc.start()
+    distinct = language_model._distinct(slices)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert distinct.tolist() == list(range(1000))
+    assert peak < 30 * 2 * occurrences.nbytes / 4
+
+
 def test_losses_are_those_of_models_without_the_document(spark):
     rng = random.Random(7)
     texts = [[f"w{int(rng.expovariate(0.001))}" for _ in range(2_000)] for _ in range(20)]

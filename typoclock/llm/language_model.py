@@ -29,6 +29,7 @@ from typoclock.llm.words import mix, text_slices, texts_of, word_hashes
 PART_BYTES = 32_000_000  # text per part of the table
 MIN_PARTS = 64
 BLOCK_BYTES = 8_000_000
+SLICE_BYTES = 1_000_000  # text of a block whose words are spread out in memory at once
 PAIR_WEIGHT = 0.5
 
 
@@ -41,6 +42,17 @@ def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words | np.uint64(1), pairs & ~np.uint64(1), offsets
 
 
+def _distinct(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The distinct entries of several slices, sorted; no array holds all their occurrences."""
+
+    def distinct(entries: np.ndarray) -> np.ndarray:
+        # np.unique hashes where no places are asked for, which takes several times as long.
+        entries.sort()
+        return entries[np.diff(entries, prepend=~entries[:1]) != 0]
+
+    return distinct(np.concatenate([np.zeros(0, np.uint64), *(distinct(np.concatenate([word, pair])) for word, pair, _ in found)]))
+
+
 def _packed(values: np.ndarray) -> bytes:
     """64-bit values with their first bytes together, then their second and so on, which compresses well."""
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -180,8 +192,7 @@ def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "te
     target_words, all_words, distinct, part_bits = models.target_words, models.all_words, models.distinct_words, models.part_bits
 
     def ask(rows: pa.Table) -> pa.Table:
-        found = [x for b in text_slices(rows.to_batches(), text_col, BLOCK_BYTES) for x in _entries(texts_of(b, text_col))[:2]]
-        part, entries = _by_part(part_bits, np.unique(np.concatenate(found)))
+        part, entries = _by_part(part_bits, _distinct([_entries(texts_of(b, text_col)) for b in text_slices(rows.to_batches(), text_col, SLICE_BYTES)]))
         return pa.Table.from_arrays([pa.repeat(rows["_block"][0], len(part)), part, entries], ["block", "part", "entries"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -214,15 +225,14 @@ def score_documents(docs: DataFrame, models: LanguageModels, text_col: str = "te
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
         counts = [_joined(answers[c]) for c in ("target", "background")]
-        batches = list(text_slices(rows.drop_columns("_block").to_batches(), text_col, BLOCK_BYTES))
+        batches = list(text_slices(rows.drop_columns("_block").to_batches(), text_col, SLICE_BYTES))
         found = [_entries(texts_of(b, text_col)) for b in batches]
         # The answers are in the order of the distinct entries.
-        places = np.unique(np.concatenate([x for word, pair, _ in found for x in (word, pair)]), return_inverse=True)[1]
-        out, done = [], 0
-        for batch, (word, _, offsets) in zip(batches, found):
-            middle, end = done + len(word), done + 2 * len(word)
-            columns = score_batch(batch, places[done:middle], places[middle:end], offsets, counts)
-            done = end
+        distinct_entries, out = _distinct(found), []
+        for batch, (word, pair, offsets) in zip(batches, found):
+            entries, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
+            places = np.searchsorted(distinct_entries, entries)[at]
+            columns = score_batch(batch, places[: len(word)], places[len(word) :], offsets, counts)
             out.append(pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], [*batch.schema.names, *added]))
         return pa.Table.from_batches(out)
 
