@@ -107,6 +107,19 @@ def test_near_copies_among_texts_with_one_template(spark):
     assert got == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_leaders_lose_no_near_copies(spark):
+    """After one level of leaders, too, all texts left in one bucket are compared."""
+    template, texts = [f"t{k}" for k in range(254)], []
+    for pair in range(300):
+        text = template + [f"own{pair}x{k}" for k in range(50)]
+        copy = list(text)
+        for at in (30, 90, 150, 260, 280, 295):
+            copy[at] = f"new{pair}x{at}"
+        texts += [" ".join(text), " ".join(copy)]
+    got = {r.doc_id: r.class_id for r in near_copies.near_copies(frame(spark, texts), levels=1).collect()}
+    assert got == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_connected_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(12)] + [(20, 21)], "a long, b long")
     assert {r.id: r.class_id for r in near_copies.connected(links).collect()} == {**{k: 0 for k in range(13)}, 20: 20, 21: 20}
