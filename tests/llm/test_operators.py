@@ -120,6 +120,14 @@ def test_leaders_lose_no_near_copies(spark):
     assert got == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_near_copies_in_another_order(spark):
+    """Texts with the leader's words in another order are not linked to it, but to each other."""
+    words = prose(9, 200).split()
+    texts = [" ".join(order[:at] + [f"new{at}"] + order[at + 1 :]) for order in (words, words[100:] + words[:100]) for at in range(5, 200, 10)]
+    got = {r.doc_id: r.class_id for r in near_copies.near_copies(frame(spark, texts)).collect()}
+    assert got == {k: k - k % 20 for k in range(len(texts))}
+
+
 def test_connected_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(12)] + [(20, 21)], "a long, b long")
     assert {r.id: r.class_id for r in near_copies.connected(links).collect()} == {**{k: 0 for k in range(13)}, 20: 20, 21: 20}
